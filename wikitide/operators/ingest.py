@@ -388,3 +388,57 @@ def payload_audit(ce: DataFrame) -> DataFrame:
     return counts.unpivot([], names, "outcome", "delivery_count").select(
         "outcome", F.col("delivery_count").cast("bigint")
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the parsed-payload path
+# --------------------------------------------------------------------------
+
+_ISO_SQL = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$'"
+_DT_SQL = f"CASE WHEN regexp_matches(meta.dt, {_ISO_SQL}) THEN TRY_CAST(meta.dt AS TIMESTAMPTZ) END"
+_DELTA_SQL = "CASE WHEN length IS NOT NULL AND length.new IS NOT NULL THEN length.new - coalesce(length.old, 0) END"
+
+_DELIVERIES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM change_events),
+judged AS (
+  SELECT *, CASE
+      WHEN type IS NULL THEN 'no_type'
+      WHEN meta IS NULL THEN 'no_meta'
+      WHEN meta.id IS NULL THEN 'no_id'
+      WHEN {_DT_SQL} IS NULL THEN 'bad_dt'
+      WHEN length IS NOT NULL AND length.new IS NULL THEN 'bad_length'
+      WHEN (namespace IS NOT NULL AND namespace NOT BETWEEN -2147483648 AND 2147483647)
+        OR ({_DELTA_SQL}) NOT BETWEEN -2147483648 AND 2147483647 THEN 'out_of_range'
+    END AS reject_reason
+  FROM d
+)
+"""
+
+LENGTH_DELTA_SQL = f"SELECT DISTINCT ON (seq) seq, {_DELTA_SQL} AS length FROM change_events"
+FLATTEN_EVENTS_SQL = f"""
+SELECT DISTINCT ON (seq) seq, meta.id AS id, meta.domain AS domain, {_DT_SQL} AS dt, type, namespace, title,
+       comment, "user", bot, wiki, minor, patrolled, log_type, {_DELTA_SQL} AS length
+FROM change_events
+"""
+ENFORCE_ROW_CONSTRAINTS_SQL = _DELIVERIES_SQL + "SELECT seq, meta.id AS id, reject_reason FROM judged"
+DEDUP_BY_ID_SQL = _DELIVERIES_SQL + """
+SELECT meta.id AS id, min(seq) AS seq, count(*) AS deliveries FROM judged
+WHERE reject_reason IS NULL GROUP BY 1
+"""
+PAYLOAD_INGEST_BATCH_SQL = _DELIVERIES_SQL + f"""
+, firsts AS (SELECT meta.id AS id, min(seq) AS seq FROM judged WHERE reject_reason IS NULL GROUP BY 1)
+SELECT j.meta.id AS id, j.meta.domain AS domain, {_DT_SQL.replace('meta.dt', 'j.meta.dt')} AS dt, j.type,
+       CAST(j.namespace AS INTEGER) AS namespace, j.title, j.comment, j."user", j.bot, j.wiki, j.minor,
+       j.patrolled, j.log_type,
+       CAST(CASE WHEN j.length IS NOT NULL AND j.length.new IS NOT NULL
+                 THEN j.length.new - coalesce(j.length.old, 0) END AS INTEGER) AS length
+FROM judged j JOIN firsts f ON j.seq = f.seq
+"""
+APPEND_RAW_EVENTS_SQL = f"""
+WITH batch AS ({PAYLOAD_INGEST_BATCH_SQL})
+SELECT * FROM raw_events
+UNION ALL
+SELECT * FROM batch WHERE id NOT IN (SELECT id FROM raw_events)
+"""
+PRUNE_RETENTION_SQL = "SELECT * FROM raw_events WHERE dt >= TIMESTAMPTZ '2026-03-02 17:59:30+00'"
+CREATE_EVENT_TABLE_SQL = "SELECT * FROM raw_events"

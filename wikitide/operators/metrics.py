@@ -496,3 +496,193 @@ def late_arrival_summary(ce: DataFrame) -> DataFrame:
         )
         .orderBy("arrival_hour")
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, views named after the tables, as_of 2026-03-02 23:59:30)
+# --------------------------------------------------------------------------
+
+_ISO_SQL = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$'"
+
+COUNTED_EVENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM change_events),
+counted AS (
+  SELECT seq, received_at, type, namespace, log_type, "user", bot, minor, patrolled,
+         coalesce(CASE WHEN regexp_matches(meta.dt, {_ISO_SQL}) THEN TRY_CAST(meta.dt AS TIMESTAMPTZ) END,
+                  received_at) AS t
+  FROM d WHERE type IS NOT NULL
+),
+pairs AS (
+  SELECT seq, t, received_at, 'events' AS metric_group, 'total' AS metric_name FROM counted
+  UNION ALL SELECT seq, t, received_at, 'type', type FROM counted
+  UNION ALL SELECT seq, t, received_at, 'namespace', CAST(namespace AS VARCHAR) FROM counted
+    WHERE namespace IS NOT NULL
+  UNION ALL SELECT seq, t, received_at, 'log_type', log_type FROM counted
+    WHERE type = 'log' AND log_type <> ''
+  UNION ALL SELECT seq, t, received_at, 'edits', CASE WHEN bot THEN 'bot' ELSE 'human' END FROM counted
+    WHERE type = 'edit' AND bot IS NOT NULL
+  UNION ALL SELECT seq, t, received_at, 'edits', CASE WHEN minor THEN 'minor' ELSE 'major' END FROM counted
+    WHERE type = 'edit' AND minor IS NOT NULL
+  UNION ALL SELECT seq, t, received_at, 'patrolled',
+      CASE WHEN patrolled THEN 'patrolled_bot' ELSE 'unpatrolled_bot' END FROM counted
+    WHERE bot AND patrolled IS NOT NULL
+)
+"""
+
+METRIC_PAIRS_SQL = COUNTED_EVENTS_SQL + "SELECT seq, t, metric_group, metric_name FROM pairs"
+COUNTER_EVENTS_TOTAL_SQL = COUNTED_EVENTS_SQL + "SELECT count(*) AS event_count FROM counted"
+
+
+def _family_sql(group: str, names: str = "TRUE") -> str:
+    return COUNTED_EVENTS_SQL + (
+        f"SELECT metric_name, count(*) AS event_count FROM pairs "
+        f"WHERE metric_group = '{group}' AND {names} GROUP BY 1"
+    )
+
+
+COUNTER_TYPE_SQL = _family_sql("type")
+COUNTER_NAMESPACE_SQL = _family_sql("namespace")
+COUNTER_LOG_TYPE_SQL = _family_sql("log_type")
+COUNTER_EDIT_ACTOR_SQL = _family_sql("edits", "metric_name IN ('bot', 'human')")
+COUNTER_EDIT_SIZE_SQL = _family_sql("edits", "metric_name IN ('minor', 'major')")
+COUNTER_PATROLLED_BOT_SQL = _family_sql("patrolled")
+
+MINUTE_METRIC_COUNTS_SQL = COUNTED_EVENTS_SQL + """
+SELECT date_trunc('minute', t) AS minute_ts, metric_group, metric_name, count(*) AS event_count
+FROM pairs GROUP BY 1, 2, 3
+"""
+DAY_METRIC_COUNTS_SQL = COUNTED_EVENTS_SQL + """
+SELECT CAST(timezone('UTC', t) AS DATE) AS day, metric_group, metric_name, count(*) AS event_count
+FROM pairs GROUP BY 1, 2, 3
+"""
+ALL_TIME_METRIC_COUNTS_SQL = COUNTED_EVENTS_SQL + """
+SELECT metric_group, metric_name, count(*) AS event_count FROM pairs GROUP BY 1, 2
+"""
+COUNTERS_BY_ARRIVAL_MINUTE_SQL = COUNTED_EVENTS_SQL + """
+SELECT date_trunc('minute', received_at) AS minute_ts, metric_group, metric_name, count(*) AS event_count
+FROM pairs GROUP BY 1, 2, 3
+"""
+MINUTE_BUCKET_EXPIRY_SQL = COUNTED_EVENTS_SQL + """
+SELECT date_trunc('minute', t) AS minute_ts, metric_group, metric_name, count(*) AS event_count
+FROM pairs WHERE received_at <= TIMESTAMPTZ '2026-03-02 23:59:30+00'
+GROUP BY 1, 2, 3
+HAVING max(received_at) > TIMESTAMPTZ '2026-03-02 21:59:30+00'
+"""
+USER_ACTIVITY_SCORES_SQL = COUNTED_EVENTS_SQL + """
+, u AS (SELECT * FROM counted WHERE "user" IS NOT NULL AND "user" <> '')
+SELECT 'minute' AS scope, date_trunc('minute', t) AS bucket_start, "user", count(*) AS events FROM u GROUP BY 2, 3
+UNION ALL
+SELECT 'day', CAST(CAST(timezone('UTC', t) AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC', "user", count(*) FROM u GROUP BY 2, 3
+UNION ALL
+SELECT 'all', NULL, "user", count(*) FROM u GROUP BY 3
+"""
+
+_W5 = "t >= TIMESTAMPTZ '2026-03-02 23:55:00+00' AND t < TIMESTAMPTZ '2026-03-03 00:00:00+00'"
+_W60 = "t >= TIMESTAMPTZ '2026-03-02 23:00:00+00' AND t < TIMESTAMPTZ '2026-03-03 00:00:00+00'"
+
+ROLLING_COUNTERS_SQL = COUNTED_EVENTS_SQL + f"""
+SELECT metric_group, metric_name, count(*) AS event_count FROM pairs WHERE {_W5} GROUP BY 1, 2
+"""
+MULTI_WINDOW_COUNTERS_SQL = COUNTED_EVENTS_SQL + f"""
+SELECT 5 AS window_minutes, metric_group, metric_name, count(*) AS event_count FROM pairs WHERE {_W5} GROUP BY 2, 3
+UNION ALL
+SELECT 60, metric_group, metric_name, count(*) FROM pairs WHERE {_W60} GROUP BY 2, 3
+"""
+ROLLING_TOP_USERS_SQL = COUNTED_EVENTS_SQL + f"""
+SELECT "user", count(*) AS events FROM counted
+WHERE "user" IS NOT NULL AND "user" <> '' AND {_W5}
+GROUP BY 1 ORDER BY events DESC, "user" LIMIT 10
+"""
+ALL_TIME_TOP_USERS_SQL = COUNTED_EVENTS_SQL + """
+SELECT "user", count(*) AS events FROM counted
+WHERE "user" IS NOT NULL AND "user" <> ''
+GROUP BY 1 ORDER BY events DESC, "user" LIMIT 10
+"""
+SPIKE_SCORE_SQL = COUNTED_EVENTS_SQL + f"""
+, c AS (SELECT count(*) FILTER (WHERE {_W5}) AS t5, count(*) FILTER (WHERE {_W60}) AS t60 FROM counted)
+SELECT CASE WHEN t60 = 0 THEN 0.0 ELSE t5 / (t60 / 12.0) END AS spike_score FROM c
+"""
+LATE_ARRIVAL_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) seq, received_at, meta.dt AS meta_dt FROM change_events),
+p AS (
+  SELECT received_at,
+         epoch_us(received_at) - epoch_us(CASE WHEN regexp_matches(meta_dt, {_ISO_SQL})
+                                             THEN TRY_CAST(meta_dt AS TIMESTAMPTZ) END) AS delay_us
+  FROM d
+)
+SELECT date_trunc('hour', received_at) AS arrival_hour, count(*) AS deliveries,
+       count(*) FILTER (WHERE delay_us IS NULL) AS no_dt,
+       count(*) FILTER (WHERE delay_us > 7200000000) AS late,
+       count(*) FILTER (WHERE delay_us > 86400000000) AS very_late,
+       count(*) FILTER (WHERE delay_us < 0) AS future,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM p GROUP BY 1
+"""
+
+# Stored increments.
+_B5 = "minute_ts >= TIMESTAMPTZ '2026-03-02 23:55:00+00' AND minute_ts < TIMESTAMPTZ '2026-03-03 00:00:00+00'"
+_B60 = "minute_ts >= TIMESTAMPTZ '2026-03-02 23:00:00+00' AND minute_ts < TIMESTAMPTZ '2026-03-03 00:00:00+00'"
+
+COUNTER_PARTIALS_COMPACTION_SQL = """
+SELECT minute_ts, metric_group, metric_name, CAST(sum(event_count) AS BIGINT) AS event_count
+FROM minute_counters GROUP BY 1, 2, 3
+"""
+USER_SCORE_COMPACTION_SQL = """
+SELECT minute_ts, "user", CAST(sum(events) AS BIGINT) AS events FROM minute_user_scores GROUP BY 1, 2
+"""
+DAY_AND_ALL_TIME_ROLLUP_SQL = """
+SELECT 'day' AS scope, CAST(timezone('UTC', minute_ts) AS DATE) AS day, metric_group, metric_name,
+       CAST(sum(event_count) AS BIGINT) AS event_count
+FROM minute_counters GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'all', NULL, metric_group, metric_name, CAST(sum(event_count) AS BIGINT)
+FROM minute_counters GROUP BY 3, 4
+"""
+ROLLING_COUNTERS_FROM_BUCKETS_SQL = f"""
+SELECT metric_group, metric_name, CAST(sum(event_count) AS BIGINT) AS event_count
+FROM minute_counters WHERE {_B5} GROUP BY 1, 2
+"""
+ROLLING_TOP_USERS_FROM_BUCKETS_SQL = f"""
+SELECT "user", CAST(sum(events) AS BIGINT) AS events FROM minute_user_scores WHERE {_B5}
+GROUP BY 1 ORDER BY events DESC, "user" LIMIT 10
+"""
+REALTIME_SNAPSHOT_SQL = f"""
+WITH c AS (
+  SELECT CAST(coalesce(sum(event_count) FILTER (WHERE {_B5}), 0) AS BIGINT) AS events_5m,
+         CAST(coalesce(sum(event_count) FILTER (WHERE {_B60}), 0) AS BIGINT) AS events_1h
+  FROM minute_counters WHERE metric_group = 'events' AND metric_name = 'total'
+)
+SELECT events_5m, events_1h,
+       CASE WHEN events_1h = 0 THEN 0.0 ELSE events_5m / (events_1h / 12.0) END AS spike_score
+FROM c
+"""
+SPIKE_SCORE_FROM_BUCKETS_SQL = f"SELECT spike_score FROM ({REALTIME_SNAPSHOT_SQL})"
+REALTIME_DASHBOARD_WINDOWS_SQL = f"""
+SELECT 'counters' AS section, 5 AS window_minutes, metric_group || ':' || metric_name AS name,
+       CAST(sum(event_count) AS BIGINT) AS value
+FROM minute_counters WHERE {_B5} GROUP BY 3
+UNION ALL
+SELECT 'counters', 60, metric_group || ':' || metric_name, CAST(sum(event_count) AS BIGINT)
+FROM minute_counters WHERE {_B60} GROUP BY 3
+UNION ALL
+SELECT 'top_users', 5, "user", events FROM ({ROLLING_TOP_USERS_FROM_BUCKETS_SQL})
+"""
+SPIKE_SCORE_SERIES_SQL = """
+WITH spine AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-03-02 23:59:00+00',
+                                INTERVAL 1 MINUTE)) AS minute_ts
+), totals AS (
+  SELECT minute_ts, sum(event_count) AS n FROM minute_counters
+  WHERE metric_group = 'events' AND metric_name = 'total' GROUP BY 1
+), w AS (
+  SELECT s.minute_ts,
+         CAST(coalesce((SELECT sum(n) FROM totals t WHERE t.minute_ts BETWEEN s.minute_ts - INTERVAL 4 MINUTE
+                                                     AND s.minute_ts), 0) AS BIGINT) AS events_5m,
+         CAST(coalesce((SELECT sum(n) FROM totals t WHERE t.minute_ts BETWEEN s.minute_ts - INTERVAL 59 MINUTE
+                                                     AND s.minute_ts), 0) AS BIGINT) AS events_1h
+  FROM spine s
+)
+SELECT minute_ts, events_5m, events_1h,
+       CASE WHEN events_1h = 0 THEN 0.0 ELSE events_5m / (events_1h / 12.0) END AS spike_score
+FROM w ORDER BY minute_ts
+"""
