@@ -56,6 +56,20 @@ def enable_duplicate_json_keys(spark) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread feed lines over all cores when the input has fewer splits than cores.
+
+    Decoding is CPU-bound; a large input already has many splits and is left
+    as it is, a small one (one file, one row group) would otherwise run in a
+    single task.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _in_int32(c: Column) -> Column:
     return c.between(F.lit(INT_MIN), F.lit(INT_MAX))
 
@@ -116,7 +130,7 @@ def _present(v: Column, path: str) -> Column:
 
 def parse_event_json(feed: DataFrame) -> DataFrame:
     """Per data line: strict-JSON flag, top-level kind, and type/meta key presence."""
-    d = decode_payloads(sse_data_lines(feed))
+    d = decode_payloads(sse_data_lines(spread(feed)))
     is_obj = F.col("json_kind") == "object"
     return d.select(
         "seq", "parsed", "json_kind",
@@ -135,7 +149,7 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     text is NULL there, while storage reads it as a boolean).
     """
     stripped = F.regexp_replace("value", f"^{_WS}+|{_WS}+$", "")
-    lines = feed.select("seq", "received_at", stripped.alias("line")).withColumn(
+    lines = spread(feed).select("seq", "received_at", stripped.alias("line")).withColumn(
         "is_data", F.col("line").startswith(DATA_PREFIX)
     ).withColumn(
         "payload", F.when(F.col("is_data"), F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
@@ -201,10 +215,27 @@ def decode_feed(feed: DataFrame) -> DataFrame:
 
 
 def validate_envelope(feed: DataFrame) -> DataFrame:
-    """Data lines whose payload is an object with keys type (non-null) and meta."""
-    return decode_feed(feed).filter("counted").select(
-        "seq", "type", F.col("id").alias("event_id")
+    """Data lines whose payload is an object with keys type (non-null) and meta.
+
+    Reads only the envelope (type, meta, meta.id) from the parsed payload.
+    """
+    d = decode_payloads(sse_data_lines(spread(feed)))
+    env = d.select(
+        "seq", "json_kind",
+        F.variant_get("v", "$.type", "variant").alias("type_v"),
+        F.variant_get("v", "$.meta", "variant").alias("meta_v"),
+    )
+    ok = (
+        (F.col("json_kind") == "object") & F.col("type_v").isNotNull()
+        & ~F.is_variant_null("type_v") & F.col("meta_v").isNotNull()
+    )
+    # Rows are emitted through a generator rather than a filter: a filter
+    # would be pushed below the spread and re-run the parser in one task.
+    row = F.struct(
+        F.col("seq"), F.try_variant_get("type_v", "$", "string").alias("type"),
+        F.try_variant_get("meta_v", "$.id", "string").alias("event_id"),
     )
+    return env.select(F.inline(F.when(ok, F.array(row))))
 
 
 def feed_counted_events(decoded: DataFrame) -> DataFrame:

@@ -358,7 +358,8 @@ def validate_envelope(spark, folder):
 
 def ingest_audit(spark, folder):
     I.enable_duplicate_json_keys(spark)
-    return I.ingest_audit(I.decode_feed(_feed(spark, folder)))
+    decoded = I.decode_feed(_feed(spark, folder)).checkpoint(eager=True)
+    return I.ingest_audit(decoded)
 
 
 def rejected_feed_lines(spark, folder):

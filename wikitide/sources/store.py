@@ -118,6 +118,11 @@ class _FS:
         path = self._path(p)
         path.getFileSystem(self._conf).mkdirs(path)
 
+    def touch(self, p: str) -> None:
+        """Create an empty file (the parent folders too); fail if it exists."""
+        path = self._path(p)
+        path.getFileSystem(self._conf).create(path, False).close()
+
     def list_dirs(self, p: str) -> list[str]:
         path = self._path(p)
         fs = path.getFileSystem(self._conf)
@@ -178,10 +183,21 @@ class EventStore:
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
 
+    def _write_empty_version(self, table: str) -> int:
+        """Commit an empty next version: a folder holding only ``_SUCCESS``.
+
+        Readers always pass the table schema, so no data file is needed and no
+        Spark job runs.
+        """
+        current = self.version(table)
+        nxt = 0 if current is None else current + 1
+        self._fs.touch(f"{self._version_dir(table, nxt)}/_SUCCESS")
+        return nxt
+
     def create(self, table: str) -> DataFrame:
         """Create ``table`` empty if it does not exist; never touch an existing one."""
         if not self.exists(table):
-            self._write_version(table, self._empty(table))
+            self._write_empty_version(table)
         return self.read(table)
 
     def append(self, table: str, df: DataFrame, batch_id: int) -> None:
@@ -266,7 +282,7 @@ class EventStore:
         """
         rows = []
         for table in TABLE_SCHEMAS:
-            self._write_version(table, self._empty(table))
+            self._write_empty_version(table)
             rows.append((table, self.read(table).count()))
         gens = self._generations()
         self._fs.mkdirs(f"{self.root}/_stream/g={(gens[-1] + 1 if gens else 0):08d}")

@@ -74,6 +74,7 @@ def process_feed_batch(store: S.EventStore, lines: DataFrame, batch_id: int,
     spark = lines.sparkSession
     I.enable_duplicate_json_keys(spark)
     decoded = I.decode_feed(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted = [decoded]
     try:
         if with_counters:
             for table, df in counter_increments(I.feed_counted_events(decoded)).items():
@@ -85,9 +86,11 @@ def process_feed_batch(store: S.EventStore, lines: DataFrame, batch_id: int,
             store.read(S.EVENTS).filter(F.col("batch_id") != F.lit(batch_id)).select("id")
             .join(first.select("id"), "id", "left_semi")
         )
+        # One row per id this batch stores.  It reads the event table, so it is
+        # not cached: writing that table would re-cache it against a stale listing.
         winners = first.join(stored_before, "id", "left_anti")
         rows = I.stored_rows(accepted.join(winners.select("seq"), "seq", "left_semi"))
-        store.append_events(rows, batch_id)
+        store.append(S.EVENTS, rows.withColumn("event_date", utc_date("dt")), batch_id)
 
         rejected = decoded.filter(F.col("is_data") & F.col("reason").isNotNull()).select(
             "seq", "reason", "payload"
@@ -100,7 +103,8 @@ def process_feed_batch(store: S.EventStore, lines: DataFrame, batch_id: int,
         audit = I.ingest_audit(decoded, stored=winners.count())
         store.append(S.AUDIT, audit, batch_id)
     finally:
-        decoded.unpersist()
+        for df in persisted:
+            df.unpersist()
 
 
 def run_feed_ingest(spark: SparkSession, lines: DataFrame, store: S.EventStore,
