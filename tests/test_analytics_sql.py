@@ -18,6 +18,7 @@ CASES = [
     ("event_size_by_segment", jobs.event_size_by_segment, A.EVENT_SIZE_BY_SEGMENT_SQL),
     ("type_share_today", jobs.type_share_today, A.TYPE_SHARE_TODAY_SQL),
     ("wiki_type_mix_today", jobs.wiki_type_mix_today, A.WIKI_TYPE_MIX_TODAY_SQL),
+    ("namespace_type_mix_today", jobs.namespace_type_mix_today, A.NAMESPACE_TYPE_MIX_TODAY_SQL),
     ("patrol_by_actor_today", jobs.patrol_by_actor_today, A.PATROL_BY_ACTOR_TODAY_SQL),
     ("sample_events", jobs.sample_events, A.SAMPLE_EVENTS_SQL),
     ("categorize_per_minute", jobs.categorize_per_minute, A.CATEGORIZE_PER_MINUTE_SQL),

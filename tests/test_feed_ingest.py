@@ -122,6 +122,22 @@ def test_line_level_jobs(spark, folder):
     assert_same(rows(jobs.validate_envelope(spark, d)), env)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reject_reasons_per_hour(spark, folder):
+    d = data_dir(folder)
+    feed = jobs._feed(spark, d)
+    arrival = {r.seq: r.received_at for r in feed.collect()}
+    _, reasons, _ = R.ingest([(r.seq, r.value) for r in feed.collect()])
+    expected = {}
+    for seq, reason in reasons.items():
+        at = arrival[seq]
+        hour = at.replace(minute=0, second=0, microsecond=0) if at is not None else None
+        expected[(hour, reason)] = expected.get((hour, reason), 0) + 1
+    got = rows(jobs.reject_reasons_per_hour(spark, d))
+    assert_same(got, [(h, r, n) for (h, r), n in expected.items()])
+    assert sum(n for _, _, n in got) == len(reasons)
+
+
 def test_feed_ingest_batch_job(spark, scratch):
     d = data_dir("sf0.001")
     lines = [(r.seq, r.value) for r in jobs._feed(spark, d).collect()]

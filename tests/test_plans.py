@@ -47,6 +47,17 @@ def test_first_delivery_uses_partial_aggregation(spark, folder):
     assert "partial_min" in formatted(jobs.dedup_by_id(spark, folder))
 
 
+@pytest.mark.parametrize("name,start", [
+    ("rolling_counters", "2026-03-02 23:55:00"), ("rolling_top_users", "2026-03-02 23:55:00"),
+    ("spike_score", "2026-03-02 23:00:00"), ("wiki_spike_scores", "2026-03-02 23:00:00"),
+])
+def test_rolling_window_filters_before_the_dedup_shuffle(spark, folder, name, start):
+    lines = plan(getattr(jobs, name)(spark, folder)).splitlines()
+    dedup = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "seq#" in line)
+    below = "\n".join(lines[dedup + 1:])
+    assert "Filter" in below and start in below
+
+
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 LAZY = [name for name in dir(jobs) if not name.startswith("_")]
 SKIP = {"feed_ingest_batch", "payload_ingest_batch", "feed_ingest_stream", "watermarked_minute_counts",

@@ -250,6 +250,25 @@ WIKI_TYPE_MIX_TODAY_SQL = _type_mix_sql(
 )
 
 
+def namespace_type_mix_today(ev: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Today's total and per-type counts per non-null namespace, total descending.
+
+    The namespace view of ``wiki_type_mix_today``: which kinds of pages
+    (articles, talk, user, file, category ...) today's activity touches and
+    how it splits into edits, page creations, log actions and categorisations.
+    """
+    return _type_mix(ev.filter(_today(as_of) & F.col("namespace").isNotNull()), ["namespace"]).orderBy(
+        F.desc("total_count"), "namespace"
+    )
+
+
+NAMESPACE_TYPE_MIX_TODAY_SQL = _type_mix_sql(
+    "namespace",
+    "dt >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND dt < TIMESTAMPTZ '2026-03-03 00:00:00+00' "
+    "AND namespace IS NOT NULL",
+)
+
+
 def patrol_by_actor(ev: DataFrame, as_of=None) -> DataFrame:
     """Patrolled and unpatrolled counts for bots and humans.
 

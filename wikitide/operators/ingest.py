@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikitide.functions.time import parse_iso_instant
+from wikitide.functions.time import epoch_floor, parse_iso_instant
 from wikitide.sources.schema import EVENT_COLUMNS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -272,6 +272,16 @@ def feed_stored_events(decoded: DataFrame) -> DataFrame:
     return stored_rows(_accepted_feed(decoded))
 
 
+def _rejected(decoded: DataFrame, cols: list[str]) -> DataFrame:
+    """Data lines not stored: ``reason`` plus ``cols`` of each line."""
+    data = decoded.filter("is_data")
+    rejected = data.filter(F.col("reason").isNotNull()).select(*cols, "reason")
+    accepted = _accepted_feed(decoded)
+    first = accepted.groupBy("id").agg(F.min("seq").alias("seq"))
+    dups = accepted.join(first, "seq", "left_anti").select(*cols, F.lit("duplicate").alias("reason"))
+    return rejected.unionByName(dups)
+
+
 def rejected_feed_lines(decoded: DataFrame) -> DataFrame:
     """Every data line not stored, with its reason and payload.
 
@@ -279,14 +289,23 @@ def rejected_feed_lines(decoded: DataFrame) -> DataFrame:
     they are found by an anti-join on ``seq``, which is unique and so never
     skewed.
     """
-    data = decoded.filter("is_data")
-    rejected = data.filter(F.col("reason").isNotNull()).select("seq", "reason", "payload")
-    accepted = _accepted_feed(decoded)
-    first = accepted.groupBy("id").agg(F.min("seq").alias("seq"))
-    dups = accepted.join(first, "seq", "left_anti").select(
-        "seq", F.lit("duplicate").alias("reason"), "payload"
+    return _rejected(decoded, ["seq", "payload"]).select("seq", "reason", "payload")
+
+
+def reject_reasons_per_hour(decoded: DataFrame) -> DataFrame:
+    """Rejected data lines per UTC arrival hour and reason.
+
+    The lines and reasons of ``rejected_feed_lines``, counted per hour of
+    ``received_at`` so that a feed breakage (a burst of malformed lines, a
+    schema change turning into ``bad_envelope``) shows up at the hour it
+    started.  Lines without an arrival time count under a NULL hour.
+    """
+    return (
+        _rejected(decoded, ["received_at"])
+        .groupBy(epoch_floor("received_at", 3600).alias("arrival_hour"), "reason")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+        .orderBy(F.asc_nulls_last("arrival_hour"), "reason")
     )
-    return rejected.unionByName(dups)
 
 
 def ingest_audit(decoded: DataFrame, stored: int | None = None) -> DataFrame:

@@ -36,20 +36,30 @@ MINUTE_BUCKET_TTL_SECONDS = 7200
 # --------------------------------------------------------------------------
 
 
-def counted_events(ce: DataFrame) -> DataFrame:
-    """Distinct deliveries (by ``seq``) with a non-null type, with ``t``.
-
-    Rows equal in ``seq`` are copies, so dropping duplicates on ``seq`` is
-    exact; it is a hash aggregation with a map-side partial step.
+PAIR_COLUMNS = ("type", "namespace", "log_type", "bot", "minor", "patrolled")
+COUNTED_COLUMNS = PAIR_COLUMNS + ("user",)
+
+
+def counted_events(ce: DataFrame, columns: tuple[str, ...] = COUNTED_COLUMNS) -> DataFrame:
+    """Distinct deliveries (by ``seq``) with a non-null type: ``seq``,
+    ``received_at``, the bucketing time ``t`` and the payload ``columns``.
+
+    Rows equal in ``seq`` are copies, so the distinct rows of the selected
+    columns are exactly one per ``seq``.  Deduplicating on all of them (rather
+    than ``dropDuplicates(["seq"])``) keeps it a hash aggregation with a
+    map-side partial step, with no ``first()`` buffers forcing a sort, and
+    makes every column a grouping key: a later filter on ``t`` or
+    ``received_at`` is pushed below the dedup shuffle, so a five-minute
+    window shuffles five minutes of rows rather than the whole table.
+    Callers name only the columns they use, so the scan stays pruned.
     """
     return (
         ce.filter(F.col("type").isNotNull())
         .select(
-            "seq", "received_at", "type", "namespace", "log_type", "user", "bot", "minor", "patrolled",
-            F.col("meta.dt").alias("meta_dt"),
+            "seq", "received_at", *columns,
+            F.coalesce(parse_iso_instant(F.col("meta.dt")), F.col("received_at")).alias("t"),
         )
-        .dropDuplicates(["seq"])
-        .withColumn("t", F.coalesce(parse_iso_instant("meta_dt"), F.col("received_at")))
+        .distinct()
     )
 
 
@@ -87,12 +97,12 @@ def explode_pairs(counted: DataFrame, groups=None, keep=("seq", "t", "received_a
 
 def metric_pairs(ce: DataFrame) -> DataFrame:
     """The pairs each counted event contributes, with its bucketing time ``t``."""
-    return explode_pairs(counted_events(ce)).select("seq", "t", "metric_group", "metric_name")
+    return explode_pairs(counted_events(ce, PAIR_COLUMNS)).select("seq", "t", "metric_group", "metric_name")
 
 
 def minute_metric_counts(ce: DataFrame) -> DataFrame:
     """Tumbling one-minute count of every pair, bucketed by ``t``."""
-    return count_pairs(explode_pairs(counted_events(ce)), minute_floor("t").alias("minute_ts"))
+    return count_pairs(explode_pairs(counted_events(ce, PAIR_COLUMNS)), minute_floor("t").alias("minute_ts"))
 
 
 def count_pairs(pairs: DataFrame, *keys: Column) -> DataFrame:
@@ -103,23 +113,25 @@ def count_pairs(pairs: DataFrame, *keys: Column) -> DataFrame:
 
 def day_metric_counts(ce: DataFrame) -> DataFrame:
     """Count of every pair per UTC date of ``t``."""
-    return count_pairs(explode_pairs(counted_events(ce)), utc_date("t").alias("day"))
+    return count_pairs(explode_pairs(counted_events(ce, PAIR_COLUMNS)), utc_date("t").alias("day"))
 
 
 def all_time_metric_counts(ce: DataFrame) -> DataFrame:
     """Count of every pair ever."""
-    return count_pairs(explode_pairs(counted_events(ce)))
+    return count_pairs(explode_pairs(counted_events(ce, PAIR_COLUMNS)))
 
 
 def counters_by_arrival_minute(ce: DataFrame) -> DataFrame:
     """Minute counters bucketed by arrival minute (``received_at``) instead of ``t``."""
-    return count_pairs(explode_pairs(counted_events(ce)), minute_floor("received_at").alias("minute_ts"))
+    return count_pairs(
+        explode_pairs(counted_events(ce, PAIR_COLUMNS)), minute_floor("received_at").alias("minute_ts")
+    )
 
 
 def counter_family(ce: DataFrame, group: str) -> DataFrame:
     """All-time counts of one metric group as ``metric_name, event_count``."""
     return (
-        explode_pairs(counted_events(ce), groups=[group], keep=())
+        explode_pairs(counted_events(ce, PAIR_COLUMNS), groups=[group], keep=())
         .filter(F.col("metric_group") == group)
         .groupBy("metric_name")
         .agg(F.count(F.lit(1)).alias("event_count"))
@@ -129,7 +141,7 @@ def counter_family(ce: DataFrame, group: str) -> DataFrame:
 
 def counter_events_total(ce: DataFrame) -> DataFrame:
     """One row: the number of counted events (0 for no input)."""
-    return counted_events(ce).agg(F.count(F.lit(1)).alias("event_count"))
+    return counted_events(ce, columns=()).agg(F.count(F.lit(1)).alias("event_count"))
 
 
 def counter_type(ce: DataFrame) -> DataFrame:
@@ -172,7 +184,7 @@ def scored_users(counted: DataFrame) -> DataFrame:
 
 def user_activity_scores(ce: DataFrame) -> DataFrame:
     """Per-user scores in minute, day and all-time scope (the leaderboard state)."""
-    users = scored_users(counted_events(ce))
+    users = scored_users(counted_events(ce, columns=("user",)))
     # UTC midnight, independent of the session zone.
     day = epoch_floor("t", 86_400)
     scopes = F.array(
@@ -205,13 +217,13 @@ def top_n(df: DataFrame, key: str, score: str, n: int = 10) -> DataFrame:
 
 def rolling_top_users(ce: DataFrame, as_of=DEFAULT_AS_OF, window_minutes: int = 5) -> DataFrame:
     """Top ten users by events in the last ``w`` minute buckets."""
-    users = scored_users(counted_events(ce)).filter(_in_window("t", as_of, window_minutes))
+    users = scored_users(counted_events(ce, columns=("user",))).filter(_in_window("t", as_of, window_minutes))
     return top_n(users.groupBy("user").agg(F.count(F.lit(1)).alias("events")), "user", "events")
 
 
 def all_time_top_users(ce: DataFrame) -> DataFrame:
     """Top ten users by events ever."""
-    users = scored_users(counted_events(ce))
+    users = scored_users(counted_events(ce, columns=("user",)))
     return top_n(users.groupBy("user").agg(F.count(F.lit(1)).alias("events")), "user", "events")
 
 
@@ -222,7 +234,7 @@ def all_time_top_users(ce: DataFrame) -> DataFrame:
 
 def rolling_counters(ce: DataFrame, as_of=DEFAULT_AS_OF, window_minutes: int = 5) -> DataFrame:
     """Sum of every pair over the last ``w`` minute buckets ending at ``as_of``."""
-    counted = counted_events(ce).filter(_in_window("t", as_of, window_minutes))
+    counted = counted_events(ce, PAIR_COLUMNS).filter(_in_window("t", as_of, window_minutes))
     return count_pairs(explode_pairs(counted))
 
 
@@ -234,7 +246,7 @@ def multi_window_counters(ce: DataFrame, as_of=DEFAULT_AS_OF, windows=(5, 60)) -
     """
     sizes = sorted({int(w) for w in windows})
     end = floor_minute(as_of_instant(as_of))
-    counted = counted_events(ce).filter(_in_window("t", as_of, max(sizes)))
+    counted = counted_events(ce, PAIR_COLUMNS).filter(_in_window("t", as_of, max(sizes)))
     pairs = explode_pairs(counted).withColumn("minute_ts", minute_floor("t"))
     tagged = pairs.withColumn(
         "window_minutes", F.explode(F.array(*[F.lit(w) for w in sizes]))
@@ -253,7 +265,7 @@ def spike_score(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     ``total_5m / (total_60m / 12)``; 0.0 when the hour is empty.  Both totals
     are conditional counts in a single pass.
     """
-    counted = counted_events(ce).filter(_in_window("t", as_of, 60))
+    counted = counted_events(ce, columns=()).filter(_in_window("t", as_of, 60))
     totals = counted.agg(
         F.count_if(_in_window("t", as_of, 5)).alias("total_5m"),
         F.count(F.lit(1)).alias("total_60m"),
@@ -261,6 +273,27 @@ def spike_score(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return totals.select(_spike(F.col("total_5m"), F.col("total_60m")).alias("spike_score"))
 
 
+def wiki_spike_scores(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per wiki, its last five minutes against its own hour: which wikis drive a spike.
+
+    The counterpart of ``spike_score`` for each non-null wiki with a counted
+    event in the last hour: ``total_5m``, ``total_60m`` and the same score
+    ``total_5m / (total_60m / 12)``.  One grouping by wiki with partial
+    aggregation, so a wiki holding most of the traffic is pre-counted per
+    task.  Ordered by ``total_5m`` descending, then wiki.
+    """
+    counted = counted_events(ce, columns=("wiki",)).filter(
+        _in_window("t", as_of, 60) & F.col("wiki").isNotNull()
+    )
+    per_wiki = counted.groupBy("wiki").agg(
+        F.count_if(_in_window("t", as_of, 5)).alias("total_5m"),
+        F.count(F.lit(1)).alias("total_60m"),
+    )
+    return per_wiki.select(
+        "wiki", "total_5m", "total_60m", _spike(F.col("total_5m"), F.col("total_60m")).alias("spike_score")
+    ).orderBy(F.desc("total_5m"), "wiki")
+
+
 def _spike(total_5m: Column, total_60m: Column) -> Column:
     return ratio_or_zero(total_5m, total_60m.cast("double") / F.lit(12.0))
 
@@ -272,7 +305,7 @@ def minute_bucket_expiry(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     latest arrival among its pairs and lives ``MINUTE_BUCKET_TTL_SECONDS`` after.
     """
     instant = as_of_instant(as_of)
-    counted = counted_events(ce).filter(F.col("received_at") <= ts_lit(instant))
+    counted = counted_events(ce, PAIR_COLUMNS).filter(F.col("received_at") <= ts_lit(instant))
     buckets = (
         explode_pairs(counted)
         .groupBy(minute_floor("t").alias("minute_ts"), "metric_group", "metric_name")
@@ -458,7 +491,7 @@ def metrics_report(ce: DataFrame, scope: str = "5m", as_of=DEFAULT_AS_OF) -> Dat
     if users is not None:
         out = out.unionByName(rows(users, "top_users", F.col("user"), F.col("events")))
     if scope == "5m":
-        counted = counted_events(ce).filter(_in_window("t", instant, 60))
+        counted = counted_events(ce, columns=()).filter(_in_window("t", instant, 60))
         spike = counted.agg(
             F.count_if(_in_window("t", instant, 5)).alias("t5"), F.count(F.lit(1)).alias("t60")
         ).filter(F.col("t60") > 0)
@@ -480,7 +513,8 @@ def late_arrival_summary(ce: DataFrame) -> DataFrame:
     than 24 hours; ``future``: after arrival; ``max_delay_seconds``: largest
     arrival minus event time, floored to whole seconds.
     """
-    d = ce.select("seq", "received_at", F.col("meta.dt").alias("meta_dt")).dropDuplicates(["seq"])
+    # Copies share seq and every column, so distinct rows are one per delivery.
+    d = ce.select("seq", "received_at", F.col("meta.dt").alias("meta_dt")).distinct()
     dt = parse_iso_instant("meta_dt")
     delay_us = F.unix_micros("received_at") - F.unix_micros(dt)
     return (
@@ -602,6 +636,18 @@ SPIKE_SCORE_SQL = COUNTED_EVENTS_SQL + f"""
 , c AS (SELECT count(*) FILTER (WHERE {_W5}) AS t5, count(*) FILTER (WHERE {_W60}) AS t60 FROM counted)
 SELECT CASE WHEN t60 = 0 THEN 0.0 ELSE t5 / (t60 / 12.0) END AS spike_score FROM c
 """
+WIKI_SPIKE_SCORES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM change_events),
+w AS (
+  SELECT wiki,
+         coalesce(CASE WHEN regexp_matches(meta.dt, {_ISO_SQL}) THEN TRY_CAST(meta.dt AS TIMESTAMPTZ) END,
+                  received_at) AS t
+  FROM d WHERE type IS NOT NULL AND wiki IS NOT NULL
+),
+c AS (SELECT wiki, count(*) FILTER (WHERE {_W5}) AS total_5m, count(*) AS total_60m FROM w WHERE {_W60} GROUP BY 1)
+SELECT wiki, total_5m, total_60m, total_5m / (total_60m / 12.0) AS spike_score FROM c
+ORDER BY total_5m DESC, wiki
+"""
 LATE_ARRIVAL_SUMMARY_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (seq) seq, received_at, meta.dt AS meta_dt FROM change_events),
 p AS (

@@ -74,6 +74,10 @@ def wiki_type_mix_today(spark, folder, as_of=AS_OF):
     return A.wiki_type_mix_today(_ev(spark, folder), as_of)
 
 
+def namespace_type_mix_today(spark, folder, as_of=AS_OF):
+    return A.namespace_type_mix_today(_ev(spark, folder), as_of)
+
+
 def patrol_by_actor_today(spark, folder, as_of=AS_OF):
     return A.patrol_by_actor_today(_ev(spark, folder), as_of)
 
@@ -295,6 +299,10 @@ def spike_score(spark, folder, as_of=AS_OF):
     return M.spike_score(_ce(spark, folder), as_of)
 
 
+def wiki_spike_scores(spark, folder, as_of=AS_OF):
+    return M.wiki_spike_scores(_ce(spark, folder), as_of)
+
+
 def metrics_report(spark, folder, scope="5m", as_of=AS_OF):
     return M.metrics_report(_ce(spark, folder), scope, as_of)
 
@@ -370,6 +378,13 @@ def rejected_feed_lines(spark, folder):
     return I.rejected_feed_lines(decoded)
 
 
+def reject_reasons_per_hour(spark, folder):
+    I.enable_duplicate_json_keys(spark)
+    # Rule rejects and duplicates are two branches over the decoded lines.
+    decoded = I.decode_feed(_feed(spark, folder)).checkpoint(eager=True)
+    return I.reject_reasons_per_hour(decoded)
+
+
 def length_delta(spark, folder):
     return I.length_delta(_ce(spark, folder))
 
