@@ -58,6 +58,12 @@ def test_rolling_window_filters_before_the_dedup_shuffle(spark, folder, name, st
     assert "Filter" in below and start in below
 
 
+@pytest.mark.parametrize("name", ["flatten_events", "dedup_by_id", "enforce_row_constraints", "length_delta",
+                                  "minute_metric_counts", "rolling_top_users", "late_arrival_summary"])
+def test_delivery_dedup_is_hash_aggregated(spark, folder, name):
+    assert "SortAggregate" not in plan(getattr(jobs, name)(spark, folder))
+
+
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 LAZY = [name for name in dir(jobs) if not name.startswith("_")]
 SKIP = {"feed_ingest_batch", "payload_ingest_batch", "feed_ingest_stream", "watermarked_minute_counts",

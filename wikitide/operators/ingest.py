@@ -337,9 +337,16 @@ def ingest_audit(decoded: DataFrame, stored: int | None = None) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def distinct_deliveries(ce: DataFrame) -> DataFrame:
-    """One row per ``seq`` (rows equal in ``seq`` are copies)."""
-    return ce.dropDuplicates(["seq"])
+def distinct_deliveries(ce: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``seq``: the distinct rows of ``columns`` (default all).
+
+    Rows equal in ``seq`` are copies, so distinct rows of any column set that
+    holds ``seq`` are one per delivery.  ``distinct`` groups on the columns
+    themselves, a hash aggregation with a map-side partial step that removes
+    copies before the shuffle; ``dropDuplicates(["seq"])`` would carry the
+    other columns in ``first()`` buffers, which forces a sort-based aggregate.
+    """
+    return ce.select(*(columns or ce.columns)).distinct()
 
 
 def length_delta_expr(length: Column) -> Column:
@@ -350,7 +357,9 @@ def length_delta_expr(length: Column) -> Column:
 
 def length_delta(ce: DataFrame) -> DataFrame:
     """``seq, length``: the signed size change of each delivery, no range check."""
-    return distinct_deliveries(ce).select("seq", length_delta_expr(F.col("length")).alias("length"))
+    return distinct_deliveries(ce, ["seq", "length"]).select(
+        "seq", length_delta_expr(F.col("length")).alias("length")
+    )
 
 
 def flatten_events(ce: DataFrame) -> DataFrame:
