@@ -207,7 +207,7 @@ class EventStore:
         cols = [f.name for f in TABLE_SCHEMAS[table].fields]
         out = df.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*cols)
         if table == EVENTS:
-            out = out.sortWithinPartitions("event_date", "dt")
+            out = out.sortWithinPartitions("event_date", "batch_id", "dt")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*_PARTITIONS.get(table, ["batch_id"])).parquet(self._version_dir(table, v)))
 
@@ -259,7 +259,7 @@ class EventStore:
         if expired == 0:
             return 0
         kept = current.filter((F.col("event_date") >= F.lit(cutoff_date)) & (F.col("dt") >= ts_lit(cutoff)))
-        self._write_version(EVENTS, kept.sortWithinPartitions("event_date", "dt"))
+        self._write_version(EVENTS, kept.sortWithinPartitions("event_date", "batch_id", "dt"))
         return expired
 
     # -- whole store -------------------------------------------------------
