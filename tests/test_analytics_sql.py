@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same, duck, rows
 from tests.conftest import data_dir
 from wikitide.operators import analytics as A
+from wikitide.operators import dashboard as D
 from wikitide.plans import jobs
 
 CASES = [
@@ -40,6 +41,8 @@ CASES = [
     ("daily_wiki_type_mix", jobs.daily_wiki_type_mix, A.DAILY_WIKI_TYPE_MIX_SQL),
     ("daily_top_users", jobs.daily_top_users, A.DAILY_TOP_USERS_SQL),
     ("raw_event_count", jobs.raw_event_count, A.RAW_EVENT_COUNT_SQL),
+    ("size_segments_long", jobs.size_segments_long, D.SIZE_SEGMENTS_LONG_SQL),
+    ("patrol_status_long", jobs.patrol_status_long, D.PATROL_STATUS_LONG_SQL),
 ]
 
 

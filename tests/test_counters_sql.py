@@ -31,6 +31,7 @@ CASES = [
     ("all_time_top_users", jobs.all_time_top_users, M.ALL_TIME_TOP_USERS_SQL),
     ("spike_score", jobs.spike_score, M.SPIKE_SCORE_SQL),
     ("wiki_spike_scores", jobs.wiki_spike_scores, M.WIKI_SPIKE_SCORES_SQL),
+    ("metrics_report", jobs.metrics_report, M.METRICS_REPORT_5M_SQL),
     ("late_arrival_summary", jobs.late_arrival_summary, M.LATE_ARRIVAL_SUMMARY_SQL),
     ("day_and_all_time_rollup", jobs.day_and_all_time_rollup, M.DAY_AND_ALL_TIME_ROLLUP_SQL),
     ("rolling_counters_from_buckets", jobs.rolling_counters_from_buckets, M.ROLLING_COUNTERS_FROM_BUCKETS_SQL),

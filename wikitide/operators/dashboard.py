@@ -36,6 +36,20 @@ def patrol_status_long(ev: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return wide.unpivot(["user_type"], ["patrolled", "unpatrolled"], "patrol_status", "status_count")
 
 
+SIZE_SEGMENTS_LONG_SQL = f"""
+WITH w AS ({A.EVENT_SIZE_BY_SEGMENT_SQL})
+SELECT 'all' AS segment, coalesce(all_avg_length, 0.0) AS avg_length FROM w
+UNION ALL SELECT 'bot', coalesce(bot_avg_length, 0.0) FROM w
+UNION ALL SELECT 'human', coalesce(human_avg_length, 0.0) FROM w
+"""
+
+PATROL_STATUS_LONG_SQL = f"""
+WITH w AS ({A.PATROL_BY_ACTOR_TODAY_SQL})
+SELECT user_type, 'patrolled' AS patrol_status, patrolled_count AS status_count FROM w
+UNION ALL SELECT user_type, 'unpatrolled', unpatrolled_count FROM w
+"""
+
+
 def _long(df: DataFrame, dataset: str, item, measures: list[str]) -> DataFrame:
     return df.select(
         F.lit(dataset).alias("dataset"), item.cast("string").alias("item"),

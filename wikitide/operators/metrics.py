@@ -636,6 +636,18 @@ SPIKE_SCORE_SQL = COUNTED_EVENTS_SQL + f"""
 , c AS (SELECT count(*) FILTER (WHERE {_W5}) AS t5, count(*) FILTER (WHERE {_W60}) AS t60 FROM counted)
 SELECT CASE WHEN t60 = 0 THEN 0.0 ELSE t5 / (t60 / 12.0) END AS spike_score FROM c
 """
+METRICS_REPORT_5M_SQL = f"""
+SELECT '5m' AS scope, 'counters' AS section, metric_group || ':' || metric_name AS name,
+       CAST(event_count AS DOUBLE) AS value
+FROM ({ROLLING_COUNTERS_SQL})
+UNION ALL
+SELECT '5m', 'top_users', "user", CAST(events AS DOUBLE) FROM ({ROLLING_TOP_USERS_SQL})
+UNION ALL
+SELECT '5m', 'spike', 'spike_score_5m_vs_1h_baseline', t5 / (t60 / 12.0)
+FROM ({COUNTED_EVENTS_SQL}
+  SELECT count(*) FILTER (WHERE {_W5}) AS t5, count(*) FILTER (WHERE {_W60}) AS t60 FROM counted)
+WHERE t60 > 0
+"""
 WIKI_SPIKE_SCORES_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (seq) * FROM change_events),
 w AS (
