@@ -43,6 +43,7 @@ CASES = [
     ("raw_event_count", jobs.raw_event_count, A.RAW_EVENT_COUNT_SQL),
     ("size_segments_long", jobs.size_segments_long, D.SIZE_SEGMENTS_LONG_SQL),
     ("patrol_status_long", jobs.patrol_status_long, D.PATROL_STATUS_LONG_SQL),
+    ("historical_snapshot", jobs.historical_snapshot, D.HISTORICAL_SNAPSHOT_SQL),
 ]
 
 

@@ -65,7 +65,9 @@ def historical_snapshot(ev: DataFrame, as_of=DEFAULT_AS_OF, window_hours: int =
 
     Six results under one ``as_of``: the gap-filled series, top users, top
     wikis, today's type share, the size segments and today's patrol split.
-    Each is a small aggregate; the union shares one read of the table.
+    Each is a small aggregate over its own scan, pruned to the columns it
+    needs and, for the ``today`` and window parts, to the row groups of the
+    time range; the union adds no shuffle of its own.
     """
     instant = as_of_instant(as_of)
     parts = [
@@ -95,3 +97,20 @@ def end_of_run_report(ev: DataFrame, ce: DataFrame, as_of=DEFAULT_AS_OF) -> Data
     for scope in ("today", "1h", "5m"):
         out = out.unionByName(M.metrics_report(ce, scope, instant))
     return out
+
+
+HISTORICAL_SNAPSHOT_SQL = f"""
+SELECT 'series' AS dataset, strftime(minutes_ts, '%Y-%m-%d %H:%M:%S') AS item, 'events' AS measure,
+       CAST(events AS DOUBLE) AS value
+FROM ({A.GAP_FILLED_SERIES_SQL})
+UNION ALL SELECT 'top_users', "user", 'event_count', CAST(event_count AS DOUBLE) FROM ({A.TOP_USERS_TODAY_SQL})
+UNION ALL SELECT 'top_wikis', wiki, 'event_count', CAST(event_count AS DOUBLE) FROM ({A.TOP_WIKIS_TODAY_SQL})
+UNION ALL SELECT 'type_share', type, 'event_count', CAST(event_count AS DOUBLE) FROM ({A.TYPE_SHARE_TODAY_SQL})
+UNION ALL SELECT 'type_share', type, 'pct', CAST(pct AS DOUBLE) FROM ({A.TYPE_SHARE_TODAY_SQL})
+UNION ALL SELECT 'size', segment, 'avg_length', avg_length FROM ({SIZE_SEGMENTS_LONG_SQL})
+UNION ALL SELECT 'patrol', user_type, 'event_count', CAST(event_count AS DOUBLE) FROM ({A.PATROL_BY_ACTOR_TODAY_SQL})
+UNION ALL SELECT 'patrol', user_type, 'patrolled_count', CAST(patrolled_count AS DOUBLE)
+  FROM ({A.PATROL_BY_ACTOR_TODAY_SQL})
+UNION ALL SELECT 'patrol', user_type, 'unpatrolled_count', CAST(unpatrolled_count AS DOUBLE)
+  FROM ({A.PATROL_BY_ACTOR_TODAY_SQL})
+"""
