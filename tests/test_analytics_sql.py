@@ -44,6 +44,7 @@ CASES = [
     ("size_segments_long", jobs.size_segments_long, D.SIZE_SEGMENTS_LONG_SQL),
     ("patrol_status_long", jobs.patrol_status_long, D.PATROL_STATUS_LONG_SQL),
     ("historical_snapshot", jobs.historical_snapshot, D.HISTORICAL_SNAPSHOT_SQL),
+    ("end_of_run_report", jobs.end_of_run_report, D.END_OF_RUN_REPORT_SQL),
 ]
 
 

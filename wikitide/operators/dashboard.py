@@ -114,3 +114,11 @@ UNION ALL SELECT 'patrol', user_type, 'patrolled_count', CAST(patrolled_count AS
 UNION ALL SELECT 'patrol', user_type, 'unpatrolled_count', CAST(unpatrolled_count AS DOUBLE)
   FROM ({A.PATROL_BY_ACTOR_TODAY_SQL})
 """
+
+
+END_OF_RUN_REPORT_SQL = f"""
+SELECT 'run' AS scope, 'events' AS section, 'stored' AS name, CAST(count(*) AS DOUBLE) AS value FROM raw_events
+UNION ALL SELECT * FROM ({M.metrics_report_sql("today")})
+UNION ALL SELECT * FROM ({M.metrics_report_sql("1h")})
+UNION ALL SELECT * FROM ({M.metrics_report_sql("5m")})
+"""

@@ -636,18 +636,31 @@ SPIKE_SCORE_SQL = COUNTED_EVENTS_SQL + f"""
 , c AS (SELECT count(*) FILTER (WHERE {_W5}) AS t5, count(*) FILTER (WHERE {_W60}) AS t60 FROM counted)
 SELECT CASE WHEN t60 = 0 THEN 0.0 ELSE t5 / (t60 / 12.0) END AS spike_score FROM c
 """
-METRICS_REPORT_5M_SQL = f"""
-SELECT '5m' AS scope, 'counters' AS section, metric_group || ':' || metric_name AS name,
+def metrics_report_sql(scope: str) -> str:
+    """DuckDB statement of ``metrics_report`` for one scope at the default ``as_of``."""
+    window = {"1h": _W60, "5m": _W5}.get(scope)
+    where = {"today": "CAST(timezone('UTC', t) AS DATE) = DATE '2026-03-02'", "all": "TRUE"}.get(scope, window)
+    parts = [f"""
+SELECT '{scope}' AS scope, 'counters' AS section, metric_group || ':' || metric_name AS name,
        CAST(event_count AS DOUBLE) AS value
-FROM ({ROLLING_COUNTERS_SQL})
-UNION ALL
-SELECT '5m', 'top_users', "user", CAST(events AS DOUBLE) FROM ({ROLLING_TOP_USERS_SQL})
-UNION ALL
+FROM ({COUNTED_EVENTS_SQL}
+  SELECT metric_group, metric_name, count(*) AS event_count FROM pairs WHERE {where} GROUP BY 1, 2)"""]
+    if scope != "today":
+        parts.append(f"""
+SELECT '{scope}', 'top_users', "user", CAST(events AS DOUBLE)
+FROM ({COUNTED_EVENTS_SQL}
+  SELECT "user", count(*) AS events FROM counted WHERE "user" IS NOT NULL AND "user" <> '' AND {where}
+  GROUP BY 1 ORDER BY events DESC, "user" LIMIT 10)""")
+    if scope == "5m":
+        parts.append(f"""
 SELECT '5m', 'spike', 'spike_score_5m_vs_1h_baseline', t5 / (t60 / 12.0)
 FROM ({COUNTED_EVENTS_SQL}
   SELECT count(*) FILTER (WHERE {_W5}) AS t5, count(*) FILTER (WHERE {_W60}) AS t60 FROM counted)
-WHERE t60 > 0
-"""
+WHERE t60 > 0""")
+    return "\nUNION ALL".join(parts) + "\n"
+
+
+METRICS_REPORT_5M_SQL = metrics_report_sql("5m")
 WIKI_SPIKE_SCORES_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (seq) * FROM change_events),
 w AS (
