@@ -41,6 +41,7 @@ CASES = [
     ("realtime_snapshot", jobs.realtime_snapshot, M.REALTIME_SNAPSHOT_SQL),
     ("realtime_dashboard_windows", jobs.realtime_dashboard_windows, M.REALTIME_DASHBOARD_WINDOWS_SQL),
     ("spike_score_series", jobs.spike_score_series, M.SPIKE_SCORE_SERIES_SQL),
+    ("sse_data_lines", jobs.sse_data_lines, I.SSE_DATA_LINES_SQL),
     ("length_delta", jobs.length_delta, I.LENGTH_DELTA_SQL),
     ("flatten_events", jobs.flatten_events, I.FLATTEN_EVENTS_SQL),
     ("enforce_row_constraints", jobs.enforce_row_constraints, I.ENFORCE_ROW_CONSTRAINTS_SQL),

@@ -473,6 +473,14 @@ judged AS (
 )
 """
 
+SSE_DATA_LINES_SQL = r"""
+WITH s AS (
+  SELECT seq, regexp_replace(value, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g')
+         AS line
+  FROM change_feed
+)
+SELECT seq, substr(line, 7) AS payload FROM s WHERE starts_with(line, 'data: ')
+"""
 LENGTH_DELTA_SQL = f"SELECT DISTINCT ON (seq) seq, {_DELTA_SQL} AS length FROM change_events"
 FLATTEN_EVENTS_SQL = f"""
 SELECT DISTINCT ON (seq) seq, meta.id AS id, meta.domain AS domain, {_DT_SQL} AS dt, type, namespace, title,
