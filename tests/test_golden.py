@@ -114,6 +114,22 @@ def test_rolling_top_users_and_spike(ce):
     assert report[("counters", "events:total")] == 3.0
 
 
+def test_wiki_spike_scores(spark, ce):
+    first = ce.filter("seq = 0")
+    # Made-up extra deliveries: a NULL wiki, a NULL type, and an unparseable event time
+    # that falls back to its arrival time (11:58, inside the last five minutes).
+    extra = spark.createDataFrame([
+        (100, _ts("2024-01-02 12:00:00"), ("x1", None, "2024-01-02T12:00:00Z"), "edit", 0, None, None,
+         "ann", False, None, False, False, None, None),
+        (101, _ts("2024-01-02 12:00:00"), ("x2", None, "2024-01-02T12:00:00Z"), None, 0, None, None,
+         "ann", False, "alphawiki", False, False, None, None),
+        (102, _ts("2024-01-02 11:58:00"), ("x3", None, "garbage"), "edit", 0, None, None,
+         "bo", False, "gammawiki", False, False, None, None),
+    ], CHANGE_EVENTS)
+    got = rows(M.wiki_spike_scores(ce.unionByName(first).unionByName(extra), AS_OF))
+    assert got == [("alphawiki", 2, 4, 6.0), ("betawiki", 1, 2, 6.0), ("gammawiki", 1, 1, 12.0)]
+
+
 def test_multi_window_matches_single_windows(ce):
     multi = rows(M.multi_window_counters(ce, AS_OF, [60, 5, 5]))
     single = [(w, g, n, c) for w in (5, 60) for g, n, c in rows(M.rolling_counters(ce, AS_OF, w))]
