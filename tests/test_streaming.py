@@ -104,3 +104,14 @@ def test_stream_dedup_within_watermark(spark, scratch):
     ids = [r.id for r in out.select("id").collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.id for r in I.dedup_by_id(ce).select("id").collect()}
+
+
+def test_guarded_feed_batches_store_each_id_once(spark, scratch):
+    d = data_dir("sf0.001")
+    store = S.EventStore(spark, scratch)
+    feed = jobs._feed(spark, d)
+    SI.process_feed_batch(store, feed, batch_id=0, with_counters=False, guard_days=1)
+    first = rows(store.events())
+    SI.process_feed_batch(store, feed, batch_id=1, with_counters=False, guard_days=1)
+    assert_same(rows(store.events()), first)
+    assert_same(first, rows(jobs.feed_ingest_batch(spark, d, root=os.path.join(scratch, "plain"))))

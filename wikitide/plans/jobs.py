@@ -411,13 +411,18 @@ def feed_ingest_batch(spark, folder, root=None):
     return store.events()
 
 
-def ingest_payloads(store: S.EventStore, payloads: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch of parsed payloads: events (first write wins), rejects, audit."""
+def ingest_payloads(store: S.EventStore, payloads: DataFrame, batch_id: int,
+                    guard_days: int | None = None) -> DataFrame:
+    """Store a batch of parsed payloads: events (first write wins), rejects, audit.
+
+    ``guard_days`` bounds the stored-id lookup (``EventStore.stored_ids``).
+    """
     deliveries = I.distinct_deliveries(payloads).withColumn(
         "reject_reason", I.payload_reject_reason()
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = store.append_events(I.payload_stored_events(deliveries.drop("reject_reason")), batch_id)
+        written = store.append_events(I.payload_stored_events(deliveries.drop("reject_reason")), batch_id,
+                                      guard_days)
         rejects = deliveries.filter(F.col("reject_reason").isNotNull()).select(
             "seq", F.col("reject_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in payloads.columns])).alias("payload"),
