@@ -12,8 +12,9 @@ Two inputs reach the event table:
 From either, a row is stored only if it passes the storage rules (``id``
 present, ``dt`` an ISO-8601 instant, a usable ``length``, 32-bit integers), and
 for each id the accepted delivery with the lowest ``seq`` wins.  The winner is
-chosen with ``min_by`` so the choice is a hash aggregation with a map-side
-partial step: a hot id does not land whole on one task.
+chosen with ``min_by`` in one aggregation with a map-side partial step: a hot
+id is reduced to one row per map task before the shuffle and never lands whole
+on one task.
 
 Rejected rows are kept with their reason so nothing disappears silently.
 """
@@ -255,8 +256,10 @@ def _accepted_feed(decoded: DataFrame) -> DataFrame:
 def stored_rows(accepted: DataFrame) -> DataFrame:
     """Per id, the accepted row with the lowest ``seq``, as the fourteen columns.
 
-    ``min_by`` over a struct is a hash aggregation with a partial step, so a
-    heavily redelivered id is pre-reduced on every map task.
+    ``min_by`` over a struct keeps a partial step, so a heavily redelivered id
+    is pre-reduced on every map task.  Its struct buffer makes Spark plan a
+    sort-based aggregate; a hash ``min(seq)`` would need a second, full-width
+    shuffle to fetch the winning rows, which costs more than the sort.
     """
     fields = [c for c in EVENT_COLUMNS if c != "id"]
     best = accepted.groupBy("id").agg(F.min_by(F.struct(*fields), F.col("seq")).alias("r"))
