@@ -59,10 +59,21 @@ def utc_date(col: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_text(col: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp as UTC wall-clock text."""
+def utc_text(col: Column | str) -> Column:
+    """Render a timestamp as UTC wall-clock text ``yyyy-MM-dd HH:mm:ss``.
+
+    Built from the UTC date and the second of the UTC day, both plain epoch
+    arithmetic, so the text is the same in every session zone, including
+    across daylight-saving changes.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), fmt)
+    second = F.pmod(F.unix_seconds(c), F.lit(86_400))
+    return F.format_string(
+        "%s %02d:%02d:%02d", utc_date(c).cast("string"),
+        F.floor(second / F.lit(3600)).cast("int"),
+        F.floor(F.pmod(second, F.lit(3600)) / F.lit(60)).cast("int"),
+        F.pmod(second, F.lit(60)).cast("int"),
+    )
 
 
 def minute_spine(spark, start: datetime, end: datetime, name: str = "minutes_ts"):
