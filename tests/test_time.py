@@ -7,7 +7,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, rows
+from tests.conftest import data_dir
 from wikitide.functions import utc_date, utc_text
+from wikitide.plans import jobs
 
 # Instants around the 2026 daylight-saving changes in New York and Sydney, the epoch, and a
 # pre-epoch instant.
@@ -30,3 +33,21 @@ def test_utc_text_and_date_ignore_the_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [(t.strftime("%Y-%m-%d %H:%M:%S"), t.date()) for t in INSTANTS]
+
+
+ZONE_QUERIES = ["top_users_today", "gap_filled_series", "type_share_today", "daily_top_users",
+                "day_metric_counts", "user_activity_scores", "historical_snapshot", "metrics_report",
+                "late_arrival_summary", "reject_reasons_per_hour", "namespace_type_mix_today"]
+
+
+@pytest.mark.parametrize("name", ZONE_QUERIES)
+def test_query_results_ignore_the_session_zone(spark, name):
+    d = data_dir("sf0.001")
+    base = rows(getattr(jobs, name)(spark, d))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Australia/Sydney"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert_same(rows(getattr(jobs, name)(spark, d)), base)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
