@@ -65,6 +65,8 @@ def test_feed_stream_resumes_and_equals_batch(spark, scratch):
     audit = dict(rows(store.read(S.AUDIT).groupBy("outcome").agg(F.sum("line_count"))))
     assert sum(audit.values()) == feed.count()
     assert audit["stored"] == batch.count()
+    # One file per trigger: the three landed files arrive as three micro-batches.
+    assert store.read(S.AUDIT).select("batch_id").distinct().count() == 3
 
 
 def test_feed_stream_prunes_at_start(spark, scratch):
