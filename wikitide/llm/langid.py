@@ -181,44 +181,59 @@ def fit_languages(
     return models
 
 
+class _Judge:
+    """Finds the best language of many texts at once."""
+
+    def __init__(self, models: dict[str, CharacterModel]):
+        self.langs = sorted(models)
+        self.models = [models[x] for x in self.langs]
+
+    def __call__(self, letters: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and whether the text is accepted."""
+        words = pc.split_pattern(pc.fill_null(letters, ""), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        sizes = np.array([len(w) + 1 if w else 0 for w in distinct], "f8")
+        if not self.models or not sizes.any():
+            return [UNDETERMINED] * len(letters), np.zeros(len(letters)), np.zeros(len(letters), bool)
+        costs = np.stack([m.word_nats(distinct) for m in self.models], 1)
+        costs[sizes == 0] = 0
+        index, begins = np.asarray(coded.indices), np.asarray(words.offsets)[:-1] - words.offsets[0].as_py()
+        size = np.add.reduceat(sizes[index], begins)
+        cost = np.add.reduceat(costs[index], begins, axis=0)
+        each = cost / np.maximum(size, 1)[:, None]
+        best, told = each.argmin(1), size > 0
+        score = 1 / np.exp((each.min(1)[:, None] - each) / SCORE_UNIT).sum(1)
+        usual, limit = (np.array([getattr(m, k) for m in self.models])[best] for k in ("usual", "limit"))
+        accepted = told & ((cost.min(1) + DOUBT * usual) / (size + DOUBT) <= limit)
+        return [self.langs[b] if t else UNDETERMINED for b, t in zip(best, told)], np.where(told, score, 0.0), accepted
+
+
 def identify(docs: DataFrame, models: dict[str, CharacterModel], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, lang_pred, score, accepted``.
 
     ``score`` is the share of the best language among all, by nats per character.
     """
-    langs = sorted(models)
-    shared = docs.sparkSession.sparkContext.broadcast([models[x] for x in langs])
+    judge = docs.sparkSession.sparkContext.broadcast(_Judge(models))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         for batch in small_slices(batches, "letters"):
-            words = pc.split_pattern(pc.fill_null(batch["letters"], ""), " ")
-            coded = words.flatten().dictionary_encode()
-            distinct = coded.dictionary.to_pylist()
-            sizes = np.array([len(w) + 1 if w else 0 for w in distinct], "f8")
-            costs = np.stack([m.word_nats(distinct) for m in fitted], 1) if fitted else np.zeros((len(distinct), 1))
-            costs[sizes == 0] = 0
-            index, begins = np.asarray(coded.indices), np.asarray(words.offsets)[:-1] - words.offsets[0].as_py()
-            size = np.add.reduceat(sizes[index], begins)
-            cost = np.add.reduceat(costs[index], begins, axis=0)
-            each = cost / np.maximum(size, 1)[:, None]
-            best = each.argmin(1)
-            score = 1 / np.exp((each.min(1)[:, None] - each) / SCORE_UNIT).sum(1)
-            told = (size > 0) & bool(fitted)
-            if fitted:
-                usual, limit = (np.array([getattr(m, k) for m in fitted])[best] for k in ("usual", "limit"))
-                accepted = told & ((cost.min(1) + DOUBT * usual) / (size + DOUBT) <= limit)
-            else:
-                accepted = told
+            lang, score, accepted = judge.value(batch["letters"])
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    pa.array([langs[b] if t else UNDETERMINED for b, t in zip(best, told)], pa.string()),
-                    pa.array(np.where(told, score, 0.0)),
-                    pa.array(accepted),
-                ],
-                ["doc_id", "lang_pred", "score", "accepted"],
+                [batch["doc_id"], pa.array(lang, pa.string()), pa.array(score), pa.array(accepted)], ["doc_id", "lang_pred", "score", "accepted"]
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), letters_only(F.col(text_col)).alias("letters"))
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_identified(docs: DataFrame, models: dict[str, CharacterModel], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is accepted as one of the languages, all columns unchanged."""
+    judge = docs.sparkSession.sparkContext.broadcast(_Judge(models))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, "_letters"):
+            accepted = pa.array(judge.value(batch["_letters"])[2])
+            yield batch.drop_columns(["_letters"]).filter(accepted)
+
+    return docs.withColumn("_letters", letters_only(F.col(text_col))).mapInArrow(keep, docs.schema)

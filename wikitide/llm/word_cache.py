@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class WordCache:
@@ -33,7 +34,7 @@ class WordCache:
 def small_slices(batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches to at most ``max_bytes`` of text each, or one row where a text is longer."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[text_col]), 0)).astype("i8")
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch[text_col]), 0)).astype("i8")
         ends, start = np.cumsum(sizes), 0
         while start < len(batch):
             before = ends[start - 1] if start else 0
