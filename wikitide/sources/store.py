@@ -26,6 +26,7 @@ on ``dt`` let time-range filters skip row groups.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -85,19 +86,24 @@ TABLE_SCHEMAS = {
 _PARTITIONS = {EVENTS: ["event_date", "batch_id"]}
 
 
-def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the session's checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share for intermediate data (``spark.checkpoint.dir``).
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location
-    the cluster names for durable intermediate data.  Only when the session
-    names none (a local session) is one made under the local temp folder and
-    registered as the checkpoint folder.
+    A local session that names none gets a temporary one.  On a cluster that
+    would be another folder on each machine, so there the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         base = tempfile.mkdtemp(prefix="wikitide-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for one job run in the session's checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 class _FS:
