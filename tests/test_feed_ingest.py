@@ -143,3 +143,26 @@ def test_feed_ingest_batch_job(spark, scratch):
     lines = [(r.seq, r.value) for r in jobs._feed(spark, d).collect()]
     stored, _, _ = R.ingest(lines)
     assert_same(rows(jobs.feed_ingest_batch(spark, d, root=scratch)), stored)
+
+
+def test_numbers_beyond_their_range_are_rejected(spark):
+    # made-up events whose numbers overflow 32 or 64 bits
+    event = '"type": "edit", "meta": {"id": "x", "dt": "2024-01-02T12:00Z"}'
+    payloads = [
+        '{%s, "namespace": 99999999999999999999}' % event,
+        '{%s, "namespace": 3000000000}' % event,
+        '{%s, "length": {"old": 1, "new": 99999999999999999999}}' % event,
+        '{%s, "length": {"old": -9000000000000000000, "new": 9000000000000000000}}' % event,
+        '{%s, "length": {"new": "many"}}' % event,
+        '{%s, "namespace": 0, "length": {"old": 5, "new": 7}}' % event,
+    ]
+    I.enable_duplicate_json_keys(spark)
+    feed = spark.createDataFrame([(i, f"data: {p}") for i, p in enumerate(payloads)], "seq long, value string")
+    decoded = I.decode_feed(feed.selectExpr("seq", "timestamp'2024-01-02' as received_at", "value"))
+    assert [r.reason for r in decoded.orderBy("seq").collect()] == ["out_of_range"] * 4 + ["bad_length", None]
+
+    reason = I.payload_reject_reason().alias("reason")
+    parsed = spark.sql("""
+        select 'edit' as type, named_struct('id', 'x', 'dt', '2024-01-02T12:00:00+00') as meta, 0L as namespace,
+               named_struct('old', -9000000000000000000L, 'new', 9000000000000000000L) as length""")
+    assert parsed.select(reason).first().reason == "out_of_range"

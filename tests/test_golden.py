@@ -147,23 +147,12 @@ def test_unknown_report_scope_is_an_error(ce):
         M.metrics_report(ce, "week", AS_OF)
 
 
-def test_guarded_id_lookup(spark, ev, scratch):
+def test_old_id_is_recognised(spark, ev, scratch):
     store = EventStore(spark, scratch)
     store.append_events(ev, batch_id=0)
     # A made-up redelivery of g10 (stored under 2024-01-01) dated ten days later.
     late = ev.filter("id = 'g10'").withColumn("dt", F.col("dt") + F.expr("INTERVAL 10 DAYS"))
     assert store.append_events(late, batch_id=1).count() == 0
-    # With a one-day guard only 2024-01-10..12 is read, so the old id is not seen.
-    assert store.append_events(late, batch_id=2, guard_days=1).count() == 1
-    # A redelivery with its own dt is caught by the guard.
-    again = ev.filter("id = 'g01'")
-    assert store.append_events(again, batch_id=3, guard_days=1).count() == 0
-    lookup = store.stored_ids(4, late, guard_days=1)
-    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    text = lookup._jdf.queryExecution().explainString(mode)
-    part = next(line for line in text.splitlines() if "PartitionFilters" in line)
-    assert ">= 2024-01-10)" in part and "<= 2024-01-12)" in part
-    assert rows(store.events().groupBy("id").count().filter("count > 1")) == [("g10", 2)]
 
 
 def test_prune_keeps_row_on_cutoff(spark, ev, scratch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.conftest import data_dir
 from wikitide.operators import ingest as I
 from wikitide.operators import metrics as M
 from wikitide.plans import jobs
+from wikitide.sources.schema import CHANGE_EVENTS
 from wikitide.sources import store as S
 from wikitide.sources import tables as T
 from wikitide.streaming import counters as SC
@@ -108,12 +110,43 @@ def test_stream_dedup_within_watermark(spark, scratch):
     assert set(ids) == {r.id for r in I.dedup_by_id(ce).select("id").collect()}
 
 
-def test_guarded_feed_batches_store_each_id_once(spark, scratch):
+def test_feed_batches_store_each_id_once(spark, scratch):
     d = data_dir("sf0.001")
     store = S.EventStore(spark, scratch)
     feed = jobs._feed(spark, d)
-    SI.process_feed_batch(store, feed, batch_id=0, with_counters=False, guard_days=1)
+    SI.process_feed_batch(store, feed, batch_id=0, with_counters=False)
     first = rows(store.events())
-    SI.process_feed_batch(store, feed, batch_id=1, with_counters=False, guard_days=1)
+    SI.process_feed_batch(store, feed, batch_id=1, with_counters=False)
     assert_same(rows(store.events()), first)
     assert_same(first, rows(jobs.feed_ingest_batch(spark, d, root=os.path.join(scratch, "plain"))))
+
+
+def test_streams_read_tables_of_several_files(spark, scratch):
+    small, parts = data_dir("sf0.001"), os.path.join(scratch, "tables")
+    for name in ("change_feed", "change_events"):
+        T.read_table(spark, small, name).repartition(3).write.parquet(T.table_path(parts, name))
+    for job, columns in (
+        (jobs.feed_ingest_stream, ["id"]),
+        (jobs.watermarked_minute_counts, None),
+        (jobs.stream_dedup_within_watermark, ["id"]),
+    ):
+        one, several = (job(spark, d, root=os.path.join(scratch, job.__name__ + d.replace("/", "_"))) for d in (small, parts))
+        assert several.count() > 0
+        assert_same(rows(several.select(columns or several.columns)), rows(one.select(columns or one.columns)))
+
+
+def test_event_dated_far_ahead_loses_no_other(spark, scratch):
+    # made-up deliveries; the first says that it happened in 2099
+    dts = ["2099-01-01T00:00:00Z"] + [f"2024-01-01T00:{m:02d}:00Z" for m in range(20)]
+    landed = os.path.join(scratch, "change_events.parquet")
+    made = [(i, datetime(2024, 1, 1, 0, 30), (f"e{i}", None, dt), "edit") for i, dt in enumerate(dts)]
+    for i, row in enumerate(made):
+        frame = spark.createDataFrame([row], "seq long, received_at timestamp, meta struct<id: string, domain: string, dt: string>, type string")
+        full = frame.select(*[F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGE_EVENTS])
+        full.coalesce(1).write.mode("append").parquet(landed)
+    stream = SC.watermarked_minute_counts(SC.read_payload_stream(spark, landed, max_files_per_trigger=5), "1 hour")
+    # Buckets stay open until the watermark passes them, so state is read through a complete query.
+    query = stream.writeStream.format("memory").queryName("far_ahead").outputMode("complete").trigger(availableNow=True).start()
+    query.awaitTermination()
+    counted = spark.table("far_ahead").where("metric_name = 'total'").agg(F.sum("event_count")).first()[0]
+    assert counted == len(dts)

@@ -90,7 +90,7 @@ def minutes(n: int) -> timedelta:
 
 # ISO-8601 date-time with a zone designator: Z or a numeric offset.  Anything
 # else (no zone, a space for the T, other layouts) is not an instant.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_iso_instant(col: Column | str) -> Column:
@@ -100,7 +100,9 @@ def parse_iso_instant(col: Column | str) -> Column:
     kept to the microsecond.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(c))
+    # Spark wants the seconds that the text may leave out.
+    full = F.when(F.substring(c, 17, 1) == ":", c).otherwise(F.concat(F.substring(c, 1, 16), F.lit(":00"), F.substring(c, 17, 6)))
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(full))
 
 
 def epoch_floor(col: Column | str, seconds: int) -> Column:

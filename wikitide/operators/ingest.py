@@ -36,7 +36,7 @@ DATA_PREFIX = "data: "
 
 # The payload fields read from a feed line, as one struct type.
 FEED_PAYLOAD_DDL = (
-    "struct<meta: variant, type: variant, namespace: bigint, title: string, comment: string, "
+    "struct<meta: variant, type: variant, namespace: variant, title: string, comment: string, "
     "user: string, bot: variant, wiki: string, minor: variant, patrolled: variant, "
     "log_type: string, length: variant>"
 )
@@ -57,18 +57,15 @@ def enable_duplicate_json_keys(spark) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread feed lines over all cores when the input has fewer splits than cores.
+def _overflows(v: Column) -> Column:
+    """Whether a VARIANT holds a number too large for 64 bits."""
+    return F.coalesce(F.abs(F.try_variant_get(v, "$", "double")) >= F.lit(2.0**63), F.lit(False))
 
-    Decoding is CPU-bound; a large input already has many splits and is left
-    as it is, a small one (one file, one row group) would otherwise run in a
-    single task.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+
+def _delta_out_of_range(new: Column, old: Column) -> Column:
+    """Whether ``new - old`` leaves 32 bits, however large the two are."""
+    wide = new.cast("decimal(20,0)") - F.coalesce(old, F.lit(0)).cast("decimal(20,0)")
+    return F.coalesce(~_in_int32(wide), F.lit(False))
 
 
 def _in_int32(c: Column) -> Column:
@@ -131,7 +128,7 @@ def _present(v: Column, path: str) -> Column:
 
 def parse_event_json(feed: DataFrame) -> DataFrame:
     """Per data line: strict-JSON flag, top-level kind, and type/meta key presence."""
-    d = decode_payloads(sse_data_lines(spread(feed)))
+    d = decode_payloads(sse_data_lines(feed))
     is_obj = F.col("json_kind") == "object"
     return d.select(
         "seq", "parsed", "json_kind",
@@ -150,7 +147,7 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     text is NULL there, while storage reads it as a boolean).
     """
     stripped = F.regexp_replace("value", f"^{_WS}+|{_WS}+$", "")
-    lines = spread(feed).select("seq", "received_at", stripped.alias("line")).withColumn(
+    lines = feed.select("seq", "received_at", stripped.alias("line")).withColumn(
         "is_data", F.col("line").startswith(DATA_PREFIX)
     ).withColumn(
         "payload", F.when(F.col("is_data"), F.substr("line", F.lit(len(DATA_PREFIX) + 1)))
@@ -167,8 +164,14 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     new = F.try_variant_get(new_v, "$", "bigint")
     old = F.try_variant_get(old_v, "$", "bigint")
     bad_length = length_v.isNotNull() & (
-        F.is_variant_null(length_v) | new_v.isNull() | F.is_variant_null(new_v) | new.isNull()
-        | (old_v.isNotNull() & (F.is_variant_null(old_v) | old.isNull()))
+        F.is_variant_null(length_v) | new_v.isNull() | F.is_variant_null(new_v)
+        | (new.isNull() & ~_overflows(new_v))
+        | (old_v.isNotNull() & (F.is_variant_null(old_v) | (old.isNull() & ~_overflows(old_v))))
+    )
+    namespace = F.try_variant_get(p["namespace"], "$", "bigint")
+    out_of_range = (
+        _overflows(p["namespace"]) | F.coalesce(~_in_int32(namespace), F.lit(False))
+        | _overflows(new_v) | _overflows(old_v) | _delta_out_of_range(new, old)
     )
     delta = F.when(length_v.isNotNull(), F.try_subtract(new, F.coalesce(old, F.lit(0))))
     envelope_ok = (
@@ -190,11 +193,12 @@ def decode_feed(feed: DataFrame) -> DataFrame:
         F.col("m").isNotNull().alias("meta_obj"),
         F.col("m.id").alias("id"), F.col("m.domain").alias("domain"),
         parse_iso_instant(F.col("m.dt")).alias("dt"), F.col("m.dt").alias("meta_dt"),
-        F.try_variant_get(type_v, "$", "string").alias("type"), p["namespace"].alias("namespace"),
+        F.try_variant_get(type_v, "$", "string").alias("type"), namespace.alias("namespace"),
         p["title"].alias("title"), p["comment"].alias("comment"), p["user"].alias("user"),
         flag("bot").alias("bot"), p["wiki"].alias("wiki"), flag("minor").alias("minor"),
         flag("patrolled").alias("patrolled"), p["log_type"].alias("log_type"),
         delta.alias("length"), bad_length.alias("bad_length"),
+        out_of_range.alias("out_of_range"),
         strict_flag("bot").alias("bot_flag"), strict_flag("minor").alias("minor_flag"),
         strict_flag("patrolled").alias("patrolled_flag"),
     )
@@ -206,13 +210,9 @@ def decode_feed(feed: DataFrame) -> DataFrame:
         .when(F.col("id").isNull(), "no_id")
         .when(F.col("dt").isNull(), "bad_dt")
         .when(F.col("bad_length"), "bad_length")
-        .when(
-            (F.col("namespace").isNotNull() & ~_in_int32(F.col("namespace")))
-            | (F.col("length").isNotNull() & ~_in_int32(F.col("length"))),
-            "out_of_range",
-        )
+        .when(F.col("out_of_range"), "out_of_range")
     )
-    return out.withColumn("reason", reason)
+    return out.withColumn("reason", reason).drop("out_of_range")
 
 
 def validate_envelope(feed: DataFrame) -> DataFrame:
@@ -220,7 +220,7 @@ def validate_envelope(feed: DataFrame) -> DataFrame:
 
     Reads only the envelope (type, meta, meta.id) from the parsed payload.
     """
-    d = decode_payloads(sse_data_lines(spread(feed)))
+    d = decode_payloads(sse_data_lines(feed))
     env = d.select(
         "seq", "json_kind",
         F.variant_get("v", "$.type", "variant").alias("type_v"),
@@ -230,8 +230,8 @@ def validate_envelope(feed: DataFrame) -> DataFrame:
         (F.col("json_kind") == "object") & F.col("type_v").isNotNull()
         & ~F.is_variant_null("type_v") & F.col("meta_v").isNotNull()
     )
-    # Rows are emitted through a generator rather than a filter: a filter
-    # would be pushed below the spread and re-run the parser in one task.
+    # Rows are emitted through a generator rather than a filter, which would
+    # be pushed below the projection and parse every payload twice.
     row = F.struct(
         F.col("seq"), F.try_variant_get("type_v", "$", "string").alias("type"),
         F.try_variant_get("meta_v", "$.id", "string").alias("event_id"),
@@ -379,7 +379,6 @@ def flatten_events(ce: DataFrame) -> DataFrame:
 def payload_reject_reason() -> Column:
     """The first storage rule a parsed delivery breaks, or NULL."""
     length = F.col("length")
-    delta = length_delta_expr(length)
     return (
         F.when(F.col("type").isNull(), "no_type")
         .when(F.col("meta").isNull(), "no_meta")
@@ -388,7 +387,7 @@ def payload_reject_reason() -> Column:
         .when(length.isNotNull() & length["new"].isNull(), "bad_length")
         .when(
             (F.col("namespace").isNotNull() & ~_in_int32(F.col("namespace")))
-            | (delta.isNotNull() & ~_in_int32(delta)),
+            | _delta_out_of_range(length["new"], length["old"]),
             "out_of_range",
         )
     )
@@ -396,7 +395,7 @@ def payload_reject_reason() -> Column:
 
 def enforce_row_constraints(ce: DataFrame) -> DataFrame:
     """``seq, id, reject_reason`` for each distinct delivery."""
-    return distinct_deliveries(ce).select(
+    return distinct_deliveries(ce, ["seq", "type", "meta", "namespace", "length"]).select(
         "seq", F.col("meta.id").alias("id"), payload_reject_reason().alias("reject_reason")
     )
 

@@ -411,18 +411,15 @@ def feed_ingest_batch(spark, folder, root=None):
     return store.events()
 
 
-def ingest_payloads(store: S.EventStore, payloads: DataFrame, batch_id: int,
-                    guard_days: int | None = None) -> DataFrame:
+def ingest_payloads(store: S.EventStore, payloads: DataFrame, batch_id: int) -> DataFrame:
     """Store a batch of parsed payloads: events (first write wins), rejects, audit.
 
-    ``guard_days`` bounds the stored-id lookup (``EventStore.stored_ids``).
     """
     deliveries = I.distinct_deliveries(payloads).withColumn(
         "reject_reason", I.payload_reject_reason()
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = store.append_events(I.payload_stored_events(deliveries.drop("reject_reason")), batch_id,
-                                      guard_days)
+        written = store.append_events(I.payload_stored_events(deliveries.drop("reject_reason")), batch_id)
         rejects = deliveries.filter(F.col("reject_reason").isNotNull()).select(
             "seq", F.col("reject_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in payloads.columns])).alias("payload"),
@@ -445,7 +442,7 @@ def payload_ingest_batch(spark, folder, root=None):
 def feed_ingest_stream(spark, folder, root=None, retention_hours=6, start_time=None):
     """Stream the folder's feed table into a new store until all input is processed."""
     store = S.EventStore(spark, root or S.work_root(spark, "feed-stream"))
-    lines = SI.read_feed_stream(spark, folder, file_glob="change_feed.parquet")
+    lines = SI.read_feed_stream(spark, T.stream_path(folder, "change_feed"))
     SI.run_feed_ingest(spark, lines, store, retention_hours=retention_hours, start_time=start_time)
     return store.events()
 
@@ -457,7 +454,7 @@ def watermarked_minute_counts(spark, folder, lateness="2 hours", root=None):
     """Stream the folder's payload table through watermarked minute counters."""
     root = root or S.work_root(spark, "watermarked-counts")
     stream = SC.watermarked_minute_counts(
-        SC.read_payload_stream(spark, folder, file_glob="change_events.parquet"), lateness
+        SC.read_payload_stream(spark, T.stream_path(folder, "change_events")), lateness
     )
     return SC.run_to_parquet(stream, f"{root}/minute_counts", f"{root}/_checkpoint")
 
@@ -466,6 +463,6 @@ def stream_dedup_within_watermark(spark, folder, lateness="1 hour", root=None):
     """Stream the folder's payload table through watermark-bounded id dedup."""
     root = root or S.work_root(spark, "stream-dedup")
     stream = SC.dedup_within_watermark(
-        SC.read_payload_stream(spark, folder, file_glob="change_events.parquet"), lateness
+        SC.read_payload_stream(spark, T.stream_path(folder, "change_events")), lateness
     )
     return SC.run_to_parquet(stream, f"{root}/deliveries", f"{root}/_checkpoint")

@@ -231,31 +231,12 @@ class EventStore:
         """The stored events as the fourteen columns."""
         return self.read(EVENTS).select(*EVENT_COLUMNS)
 
-    def stored_ids(self, batch_id: int, incoming: DataFrame, guard_days: int | None = None) -> DataFrame:
-        """Ids stored by other batches: the lookup side of first write wins.
-
-        Without ``guard_days`` the whole stored id column is read, so an id is
-        recognised however long ago it was stored.  With ``guard_days`` only
-        the event dates within that many days of the ``incoming`` rows' dates
-        (their ``dt``) are read: partition pruning keeps the scan to a few date
-        folders however long the table grows, and an id stored further away
-        than that counts as new.  A redelivered event keeps its ``dt``, so a
-        guard of a day or two catches redeliveries.
-        """
+    def stored_ids(self, batch_id: int) -> DataFrame:
+        """Ids stored by other batches: the lookup side of first write wins."""
         self.create(EVENTS)
-        stored = self.read(EVENTS).filter(F.col("batch_id") != F.lit(batch_id))
-        if guard_days is not None:
-            lo, hi = incoming.agg(F.min(utc_date("dt")), F.max(utc_date("dt"))).first()
-            if lo is None:
-                stored = stored.filter(F.lit(False))
-            else:
-                stored = stored.filter(F.col("event_date").between(
-                    F.lit(lo - timedelta(days=guard_days)), F.lit(hi + timedelta(days=guard_days))
-                ))
-        return stored.select("id")
-
-    def append_events(self, rows: DataFrame, batch_id: int | None = None,
-                      guard_days: int | None = None) -> DataFrame:
+        return self.read(EVENTS).filter(F.col("batch_id") != F.lit(batch_id)).select("id")
+
+    def append_events(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append event rows whose id is not stored yet; first write wins.
 
         Stored ids from other batches (``stored_ids``) are found with a
@@ -265,7 +246,7 @@ class EventStore:
         """
         if batch_id is None:
             batch_id = time.time_ns() // 1000
-        stored = self.stored_ids(batch_id, rows, guard_days)
+        stored = self.stored_ids(batch_id)
         batch_ids = rows.select("id").distinct()
         seen = stored.join(batch_ids, "id", "left_semi")
         new = rows.join(seen, "id", "left_anti").withColumn("event_date", utc_date("dt"))

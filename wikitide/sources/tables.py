@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Where a stream finds table ``name``: a pattern, which serves one file and a folder of part files alike."""
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_events")
 

@@ -66,11 +66,10 @@ def counter_increments(counted: DataFrame) -> dict[str, DataFrame]:
 
 
 def process_feed_batch(store: S.EventStore, lines: DataFrame, batch_id: int,
-                       with_counters: bool = True, guard_days: int | None = None) -> None:
+                       with_counters: bool = True) -> None:
     """Ingest one batch of feed lines into ``store`` (idempotent per batch_id).
 
     Also usable on a static DataFrame of lines for a one-off batch ingest.
-    ``guard_days`` bounds the stored-id lookup (``EventStore.stored_ids``).
     """
     spark = lines.sparkSession
     I.enable_duplicate_json_keys(spark)
@@ -83,7 +82,7 @@ def process_feed_batch(store: S.EventStore, lines: DataFrame, batch_id: int,
 
         accepted = decoded.filter(F.col("is_data") & F.col("reason").isNull())
         first = accepted.groupBy("id").agg(F.min("seq").alias("seq"))
-        stored_before = store.stored_ids(batch_id, accepted, guard_days).join(
+        stored_before = store.stored_ids(batch_id).join(
             first.select("id"), "id", "left_semi"
         )
         # One row per id this batch stores.  It reads the event table, so it is
@@ -109,16 +108,14 @@ def process_feed_batch(store: S.EventStore, lines: DataFrame, batch_id: int,
 
 def run_feed_ingest(spark: SparkSession, lines: DataFrame, store: S.EventStore,
                     retention_hours: float | None = 6, start_time: datetime | None = None,
-                    run_seconds: float | None = None, guard_days: int | None = None) -> None:
+                    run_seconds: float | None = None) -> None:
     """Run the feed ingest stream over ``lines`` (a streaming DataFrame).
 
     At start the event table is pruned of rows older than ``start_time -
     retention_hours`` (``None`` disables pruning).  With ``run_seconds`` the
     stream runs that long on a one-second trigger; otherwise it processes all
     available input and stops.  A later call with the same store resumes from
-    the checkpoint.  ``guard_days`` bounds each batch's stored-id lookup to
-    nearby event dates (``EventStore.stored_ids``); without it the lookup
-    reads every stored id, which retention keeps bounded.
+    the checkpoint.
     """
     for table in S.TABLE_SCHEMAS:
         store.create(table)
@@ -126,7 +123,7 @@ def run_feed_ingest(spark: SparkSession, lines: DataFrame, store: S.EventStore,
         store.prune_events(start_time, retention_hours)
     writer = (
         lines.writeStream
-        .foreachBatch(lambda df, bid: process_feed_batch(store, df, bid, guard_days=guard_days))
+        .foreachBatch(lambda df, bid: process_feed_batch(store, df, bid))
         .option("checkpointLocation", store.stream_checkpoint())
     )
     if run_seconds is None:
