@@ -20,6 +20,7 @@ in 2^64 pairs.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -73,8 +74,8 @@ def _roll(hashes: np.ndarray, words: int) -> np.ndarray:
 
 
 def point(hashes: np.ndarray) -> np.ndarray:
-    """How many hashes fall into each group; about two do, so larger sets have more groups."""
-    bits = min(max(int(len(hashes) // 2).bit_length(), 4), 14)
+    """How many hashes fall into each group; about two do, in large sets more."""
+    bits = min(max(int(len(hashes) // 2).bit_length(), 4), 10)
     return np.bincount((hashes >> np.uint64(64 - bits)).astype("i8"), minlength=1 << bits).astype("<u4")
 
 
@@ -88,11 +89,8 @@ def enough(shared, size_a, size_b, percent: int):
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def may_be_similar(a: bytes, size_a: int, b: bytes, size_b: int, percent: int) -> bool:
-    """Whether the summed minima of two stored points allow the similarity."""
-    if not enough(min(size_a, size_b), size_a, size_b, percent):
-        return False
-    a, b = _read_point(a), _read_point(b)
+def may_be_similar(a: np.ndarray, size_a: int, b: np.ndarray, size_b: int, percent: int) -> bool:
+    """Whether the summed minima of two points allow the similarity."""
     groups = min(len(a), len(b))
     return bool(enough(int(np.minimum(fold(a, groups), fold(b, groups)).sum()), size_a, size_b, percent))
 
@@ -152,7 +150,7 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     batch["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_name(s) for s in sets], pa.int64()),
-                    pa.array([point(s).astype("<u2").tobytes() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([zlib.compress(point(s).tobytes(), 1) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "u8"), *first]).view("i8"))),
                 ],
                 ["doc_id", "n_shingles", "set", "point", "first"],
@@ -166,7 +164,7 @@ def _name(hashes: np.ndarray) -> int | None:
 
 
 def _read_point(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<u2").astype("i8")
+    return np.frombuffer(zlib.decompress(data), "<u4").astype("i8")
 
 
 def _allowed_by_points(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +173,7 @@ def _allowed_by_points(pairs: DataFrame, sets: DataFrame, percent: int) -> DataF
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch[c].to_pylist() for c in ("point_a", "size_a", "point_b", "size_b"))
-            keep = [may_be_similar(*row, percent) for row in zip(*columns)]
+            keep = [may_be_similar(_read_point(a), size_a, _read_point(b), size_b, percent) for a, size_a, b, size_b in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     a, b = (sets.select(F.col("set").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("point").alias(f"point_{x}")) for x in "ab")
@@ -241,31 +239,32 @@ def _tries(named: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _tree_pairs(meetings: DataFrame, percent: int) -> DataFrame:
+def _tree_pairs(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of different families that meet by an n-gram and may be similar.
 
-    ``meetings``: ``ngram, set, family, n_shingles, point``.  Where more than
-    ``BLOCK`` sets meet they are dealt into parts, and each pair of parts is a
-    block of its own.
+    ``meetings``: ``ngram, set, family``.  Where more than ``BLOCK`` sets meet
+    they are dealt into parts, and each pair of parts is a block of its own.
     """
     sizes = meetings.groupBy("ngram").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     own, other = F.expr("pmod(xxhash64(set), parts)"), F.col("other")
     blocks = (
         meetings.join(sizes, "ngram").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-        .select("ngram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "set", "family", "n_shingles", "point")
+        .select("ngram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "set", "family")
+        .join(sets, "set").select("ngram", "low", "high", "set", "family", "n_shingles", "point")
     )
 
     def pairs_of(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        all_groups = np.array([len(r[3]) // 2 for r in rows])
+        read = [_read_point(r[3]) for r in rows]
+        all_groups = np.array([len(p) for p in read])
         groups = all_groups.min()
         names, families, sizes = (np.array([r[i] for r in rows], "i8") for i in range(3))
-        points = np.stack([fold(_read_point(r[3]), groups) for r in rows])
+        points = np.stack([fold(p, groups) for p in read])
         tree = PointTree(points, sizes)
         for i in range(len(rows)):
             near = tree.near(points[i], sizes[i], percent)
             for j in near[(names[near] < names[i]) & (families[near] != families[i])]:
                 finer = min(all_groups[i], all_groups[j]) > groups
-                if not finer or may_be_similar(rows[i][3], sizes[i], rows[j][3], sizes[j], percent):
+                if not finer or may_be_similar(read[i], sizes[i], read[j], sizes[j], percent):
                     yield int(names[i]), int(names[j])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +298,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = _describe(docs, words, percent).checkpoint()
-    sets = described.where("set is not null").select("set", "n_shingles", "point").dropDuplicates(["set"])
+    sets = described.where("set is not null").select("set", "n_shingles", "point").dropDuplicates(["set"]).checkpoint()
 
     firsts = described.select("set", F.explode("first").alias("ngram"))
     shared = firsts.groupBy("ngram").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most")
@@ -324,7 +323,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         .agg(F.min("family").alias("least"), F.max("family").alias("most"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("who"))
         .where("least != most").groupBy("n", "who").agg(F.min("ngram").alias("ngram")).select("ngram")
     )
-    others = _tree_pairs(named.join(mixed, "ngram").join(sets, "set").select("ngram", "set", "family", "n_shingles", "point"), percent)
+    others = _tree_pairs(named.join(mixed, "ngram"), sets, percent)
     more = _verified(others, docs, described, words, percent)
     component = connected_components(more if links is None else links.union(more)).withColumnRenamed("node", "set")
 
