@@ -163,7 +163,8 @@ def fit_languages(
     counts = labelled.groupBy(F.col(lang_col).alias("_lang")).count()
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(23)), F.lit(1_000_000)) / 1_000_000
     words = (
-        labelled.join(counts, F.col(lang_col) == F.col("_lang"))
+        # One row per language, each of which gets a model in memory anyway; texts are sampled where they are read.
+        labelled.join(F.broadcast(counts), F.col(lang_col) == F.col("_lang"))
         .where(chance * F.col("count") < max_texts)
         .select(F.col("_lang").alias("lang"), F.explode(F.split(letters_only(F.col(text_col)), " ")).alias("word"))
         .where("word != ''")
