@@ -15,17 +15,19 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from wikitide.llm.word_cache import WordCache, small_slices
+from wikitide.llm.word_cache import PartCache, small_slices
 
 BLOCKS = (
     "part int, part_offset long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary"
@@ -51,26 +53,47 @@ def _bits(data: np.ndarray, width: int) -> np.ndarray:
     return np.unpackbits(data, bitorder="little").reshape(-1, width)
 
 
-def _core_and_tail(word: str) -> list[str]:
-    """A word without its closing punctuation, and that punctuation: the tokenizer always parts them after a letter."""
-    core = word.rstrip(".,;:!?")
-    if core == word or not core or not core[-1].isalpha():
-        core = word
-    return [core.lower() if core.isascii() and "<|" not in core else core, word[len(core) :]]
+def _parts(words: pa.Array) -> pa.ListArray:
+    """Words parted from their closing punctuation, as the tokenizer does after a letter; ASCII in lower case."""
+    parts = pc.split_pattern(pc.replace_substring_regex(words, r"(?s)^(.*\p{L})([.,;:!?]+)$", r"\1 \2"), " ")
+    flat = parts.flatten()
+    plain = pc.and_(pc.string_is_ascii(flat), pc.invert(pc.match_substring(flat, "<|")))
+    return pa.ListArray.from_arrays(parts.offsets, pc.if_else(plain, pc.ascii_lower(flat), flat))
+
+
+def _take_runs(ids: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of runs that lie end to end in ``ids``, those numbered in ``index``, end to end, and where each begins and the last ends."""
+    size = sizes[index]
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    places = np.repeat((np.cumsum(sizes) - sizes)[index] - bounds[:-1], size)
+    places += np.arange(bounds[-1])
+    return ids[places], bounds
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> WordCache:
+def _encoder(tokenizer: str) -> PartCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
 
     def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(parts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in library.encode_batch_fast(parts, add_special_tokens=False)]
+
+    return PartCache(encode, 1_000_000)
+
 
-    cores = WordCache(_core_and_tail, encode, 600_000)
-    return WordCache(lambda text: text.replace("\n", " ").split(" "), cores.encode, 300_000)
+def _encode_texts(texts: pa.Array, encoder: PartCache) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and where each text ends; each distinct part of a word is looked up once."""
+    words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    parts = _parts(coded.dictionary)
+    coded_parts = parts.flatten().dictionary_encode()
+    runs = encoder.runs(coded_parts.dictionary.to_pylist())
+    ids, sizes = np.frombuffer(b"".join(runs), "<u4"), np.array([len(r) // 4 for r in runs], "i8")
+    ids, bounds = _take_runs(ids, sizes, np.asarray(coded_parts.indices))
+    ids, bounds = _take_runs(ids, np.diff(bounds[np.asarray(parts.offsets)]), np.asarray(coded.indices))
+    return ids, bounds[np.asarray(words.offsets)[1:] - words.offsets[0].as_py()]
 
 
 def write_token_blocks(
@@ -97,10 +120,11 @@ def write_token_blocks(
             )
 
         for batch in small_slices(batches, "text"):
-            for doc_id, run in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            ids, ends = _encode_texts(batch["text"], encoder)
+            for doc_id, run in zip(batch["doc_id"].to_pylist(), np.split(ids, ends[:-1])):
                 doc_ids.append(doc_id)
-                runs.append(run + end)
-                size += len(run) // 4 + 1
+                runs.append(run.tobytes() + end)
+                size += len(run) + 1
                 if size >= block_ids:
                     yield block()
                     offset, doc_ids, runs, size = offset + size, [], [], 0

@@ -10,24 +10,39 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-class WordCache:
-    """Encodes texts part by part and remembers each distinct part's ids.
+class PartCache:
+    """Remembers the ids of each distinct part of a text, as little-endian 32-bit integers.
 
-    ``split`` cuts a text where no token can cross; ``encode`` gives the ids of
-    many parts as little-endian 32-bit integers.  Beyond ``limit`` parts the
-    cache starts afresh, which bounds a worker's memory.
+    ``encode`` gives the ids of many parts.  Beyond ``limit`` parts the cache
+    starts afresh, which bounds a worker's memory.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int):
+        self.encode_parts, self.limit, self.known = encode, limit, {}
+
+    def runs(self, parts: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``parts``."""
+        new = [p for p in parts if p not in self.known]
+        if len(self.known) + len(new) > self.limit:
+            self.known = {p: self.known[p] for p in parts if p in self.known}
+        self.known.update(zip(new, self.encode_parts(new)))
+        return [self.known[p] for p in parts]
+
+
+class WordCache(PartCache):
+    """Encodes texts part by part; ``split`` cuts a text where no token can cross.
+
+    ``encode`` gets its parts in sorted order.
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]], limit: int):
-        self.split, self.encode_parts, self.limit, self.known = split, encode, limit, {}
+        super().__init__(encode, limit)
+        self.split = split
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         parts = [self.split(t) for t in texts]
         used = set(chain.from_iterable(parts))
-        if len(self.known) + len(used) > self.limit:
-            self.known = {p: self.known[p] for p in used & self.known.keys()}
-        new = sorted(used - self.known.keys())
-        self.known.update(zip(new, self.encode_parts(new)))
+        self.runs([*sorted(used - self.known.keys()), *(used & self.known.keys())])
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
