@@ -85,6 +85,13 @@ TABLE_SCHEMAS = {
 
 _PARTITIONS = {EVENTS: ["event_date", "batch_id"]}
 
+#: The batch id of totals merged from several batches.
+COMPACTED = -1
+#: The summed column of each table of increments.
+_INCREMENTS = {
+    MINUTE_COUNTERS: "event_count", DAY_COUNTERS: "event_count", ALL_TIME_COUNTERS: "event_count", USER_SCORES: "events",
+}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share for intermediate data (``spark.checkpoint.dir``).
@@ -300,20 +307,19 @@ class EventStore:
 
     # -- counter compaction -----------------------------------------------
 
-    def compact_minute_counters(self) -> DataFrame:
-        """Replace per-batch minute increments by one total per bucket and pair."""
-        current = self.read(MINUTE_COUNTERS)
-        compacted = current.groupBy("minute_ts", "metric_group", "metric_name").agg(
-            F.sum("event_count").cast("bigint").alias("event_count"), F.max("batch_id").alias("batch_id")
-        )
-        self.replace(MINUTE_COUNTERS, compacted)
-        return self.read(MINUTE_COUNTERS).drop("batch_id")
-
-    def compact_user_scores(self) -> DataFrame:
-        """Replace per-batch score increments by one score per scope, bucket and user."""
-        current = self.read(USER_SCORES)
-        compacted = current.groupBy("scope", "bucket_start", "user").agg(
-            F.sum("events").cast("bigint").alias("events"), F.max("batch_id").alias("batch_id")
-        )
-        self.replace(USER_SCORES, compacted)
-        return self.read(USER_SCORES).drop("batch_id")
+    def compact(self, table: str) -> DataFrame:
+        """Merge the increments of a counter or score table; return one total per key.
+
+        Totals are filed under ``COMPACTED``, an id that no batch has.  The newest
+        batch stays under its own id, because a stream that resumes may run it
+        again and then replaces just its rows.  Only for a table that no running
+        stream appends to: rows appended meanwhile would stay in the old version.
+        """
+        value = _INCREMENTS[table]
+        keys = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in (value, "batch_id")]
+        current = self.read(table)
+        newest = current.agg(F.max("batch_id")).first()[0]
+        batch = F.when(F.col("batch_id") == F.lit(newest), F.col("batch_id")).otherwise(F.lit(COMPACTED))
+        total = F.sum(value).cast("bigint").alias(value)
+        self.replace(table, current.groupBy(*keys, batch.cast("bigint").alias("batch_id")).agg(total))
+        return self.read(table).groupBy(*keys).agg(total)
