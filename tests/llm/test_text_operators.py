@@ -101,6 +101,13 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - t) <= 0.01 * t and t <= 3 * size for s, (t, size) in target.items())
 
 
+def test_small_source_stays_in_a_large_mix(spark):
+    rows = [(i, "w " * 3300, "large") for i in range(100)] + [(100, "one two", "small"), (101, "four", "small")]
+    found = {r.doc_id: r for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[100].target == 9 and (found[100].taken, found[101].taken) == (6, 3)
+    assert sum(r.taken for r in found.values()) == 330_003
+
+
 def test_recurring_lines_go(docs, texts):
     found = {r.doc_id: r for r in line_dedup.drop_recurring_lines(docs).collect()}
     assert found[0].text is None and found[1].text == ""

@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix has as many words as the corpus.  It is made of equal blocks of words,
-given to the sources one by one by highest quotient ``target / (2 * blocks so
-far + 1)``; this rule never takes back a block when the mix grows, so the first
-``k`` output shards hold the fair share of ``k`` shards.  Each source lays its
-documents out in a seeded random order and gives its first blocks, starting
-again from the front when its quota exceeds its size.
+The mix has as many words as the corpus.  Its words are given to the sources
+one by one by highest quotient ``target / (2 * words so far + 1)``, so a source
+meets its target however small it is beside the corpus.  This rule never takes
+back a word when the mix grows, so the first ``k`` output shards hold the fair
+share of ``k`` shards.  Each source lays its documents out in a seeded random
+order and gives its first words, starting again from the front when its quota
+exceeds its size.
 
 Defined cases: a null text has no words and is never taken; a null source is a
 source of its own, last in order; each row of a repeated id counts.
@@ -55,34 +56,33 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most_repeats: i
     )
 
 
-def block_quotas(targets: DataFrame, shards: int, blocks_per_shard: int) -> DataFrame:
-    """Add ``block`` (words of a block) and ``quotas``, the blocks a source has in the first 1, 2, ... shards.
+def word_quotas(targets: DataFrame, shards: int) -> DataFrame:
+    """Add ``quotas``, the words a source has in the first 1, 2, ... shards.
 
-    With ``s`` sources and ``n`` blocks, a source of share ``v`` gets at least ``v (n - s/2) - 1/2`` and at most
-    ``v (n + s/2) + 1/2`` blocks, so only the quotients between those bounds are ranked.
+    With ``s`` sources and ``n`` words, a source of share ``v`` gets at least ``v (n - s/2) - 1/2`` and at most
+    ``v (n + s/2) + 1/2`` words, so only the quotients between those bounds are ranked: a few per source, for any ``n``.
     """
     everywhere = W.partitionBy()
     sized = (
-        targets.withColumn("block", F.greatest(F.lit(1), F.ceil(F.col("words") / (shards * blocks_per_shard))))
-        .withColumn("sources", F.count("*").over(everywhere))
+        targets.withColumn("sources", F.count("*").over(everywhere))
         .withColumn("share", F.coalesce(F.try_divide("target", "words"), F.lit(0.0)))
         .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
-        .withColumn("blocks", F.round(F.col("words") / F.col("block") * F.col("shard") / shards).cast("long"))
-        .withColumn("sure", F.expr("greatest(0, floor(share * (blocks - sources / 2) - 0.5))"))
-        .withColumn("possible", F.expr("ceil(share * (blocks + sources / 2) + 0.5)"))
+        .withColumn("given", F.round(F.col("words") * F.col("shard") / shards).cast("long"))
+        .withColumn("sure", F.expr("greatest(0, floor(share * (given - sources / 2) - 0.5))"))
+        .withColumn("possible", F.expr("ceil(share * (given + sources / 2) + 0.5)"))
     )
     in_shard = W.partitionBy("shard")
     ranked = (
-        sized.withColumn("left", F.col("blocks") - F.sum("sure").over(in_shard))
+        sized.withColumn("left", F.col("given") - F.sum("sure").over(in_shard))
         .withColumn("seat", F.explode(F.expr("sequence(sure, greatest(sure, possible))")))
         .withColumn("quotient", F.col("share") / (2 * F.col("seat") + 1))
         .withColumn("place", F.row_number().over(in_shard.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "seat")))
     )
     won = F.sum(F.when((F.col("place") <= F.col("left")) & (F.col("share") > 0), 1).otherwise(0))
     return (
-        ranked.groupBy("source", "source_size", "most", "target", "block", "shard")
+        ranked.groupBy("source", "source_size", "most", "target", "shard")
         .agg((F.first("sure") + won).alias("quota"))
-        .groupBy("source", "source_size", "most", "target", "block")
+        .groupBy("source", "source_size", "most", "target")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "quota")))["quota"].alias("quotas"))
     )
 
@@ -92,7 +92,6 @@ def mix_sources(
     weights: Sequence[float] = (1, 2, 3),
     most_repeats: int = 3,
     shards: int = 16,
-    blocks_per_shard: int = 1024,
     seed: int = 17,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -116,8 +115,8 @@ def mix_sources(
     ).checkpoint()
     parts = sizes.groupBy("key", "part").agg(F.first("source").alias("source"), F.sum("size").alias("words")).checkpoint()
     sources = parts.groupBy("source").agg(F.sum("words").alias("source_size"))
-    quotas = block_quotas(source_targets(sources, weights, most_repeats), shards, blocks_per_shard).withColumn(
-        "quota_words", F.least(F.element_at("quotas", -1) * F.col("block"), F.col("most"))
+    quotas = word_quotas(source_targets(sources, weights, most_repeats), shards).withColumn(
+        "quota_words", F.least(F.element_at("quotas", -1), F.col("most"))
     )
     starts = parts.withColumn(
         "start",
@@ -139,7 +138,7 @@ def mix_sources(
             "source_size",
             "target",
             "taken",
-            F.when(F.col("taken") > 0, F.expr("cast(least(size(filter(quotas, q -> q * block <= `from`)), size(quotas) - 1) as int)")).alias("shard"),
+            F.when(F.col("taken") > 0, F.expr("cast(least(size(filter(quotas, q -> q <= `from`)), size(quotas) - 1) as int)")).alias("shard"),
         )
     )
 
