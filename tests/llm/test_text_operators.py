@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wikitide.llm import exact_dedup, langid, line_dedup, mixing, ngram_join, sentencepiece_codec, sharding, token_blocks, url_filter
@@ -115,6 +116,19 @@ def test_recurring_lines_go(docs, texts):
     assert found[12].text == texts[12]
 
 
+def test_lines_with_the_same_opening_but_another_end_stay(spark):
+    opening = "In this part of the report"
+    rows = [(i, f"{opening} {w} was seen\n{opening} all {i} pages count") for i, w in enumerate(words(7, 30))]
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: t.split("\n")[0] for i, t in rows}
+
+
+def test_short_lines_stay_when_the_corpus_grows(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "concat('own', id, 'x y\n', if(id % 250 = 0, 'Yes.', if(id % 25 = 1, 'Menu', 'z'))) as text")
+    found = line_dedup.drop_recurring_lines(rows.withColumn("text", F.translate("text", "0123456789", "abcdefghij"))).collect()
+    assert all(("Yes." in r.text) == (r.doc_id % 250 == 0) and "Menu" not in r.text for r in found)
+
+
 def test_shards_fit(spark, docs, texts):
     rows = spark.range(500).selectExpr("id as doc_id", "repeat('x', cast(id % 90 as int)) as text")
     found = sharding.assign_shards(rows, 2000).collect()

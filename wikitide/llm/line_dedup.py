@@ -1,10 +1,13 @@
 """Recurring lines dropped by log template.
 
-Each line runs down a tree of fixed depth: first its number of tokens, then its
-leading tokens one by one, where a token holding a digit counts as variable.
-What comes below is generalised, so a leaf is a template such as
-``7 tokens: Posted by <*> on``.  Templates found in many documents are
-boilerplate, and their lines are dropped.
+A line's template is the whole line, in which each token holding a digit counts
+as a variable field, such as ``Posted by <*> on``.  Templates found in many
+documents are boilerplate, and their lines are dropped.  Lines that differ in
+any other word are different lines, however they begin.
+
+A short line such as ``Yes.`` also turns up by chance, in a share of the texts
+that stays the same when the corpus grows and falls with each further word.  So
+a template of ``w`` fixed words must be in one of ``10 ** (w + 1)`` texts too.
 
 Defined cases: a null text stays null.  Blank lines have no template and stay.
 Documents with the same text count once, so that copies of a whole document
@@ -16,27 +19,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
+#: The lowest bits of a template's name hold its number of fixed words, up to this many.
+MOST_WORDS = 7
+
+
+def templates(lines: Column) -> Column:
+    """The 64-bit names of the lines' templates; null for a blank line."""
 
-def template(line: Column, leading: int) -> Column:
-    """The 64-bit name of a line's leaf; null for a blank line."""
-    tokens = F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
-    lead = F.transform(F.slice(tokens, 1, leading), lambda t: F.when(t.rlike(r"\d"), "<*>").otherwise(t))
-    return F.when(line.rlike(r"\S"), F.xxhash64(F.size(tokens), F.array_join(lead, " ")))
+    def name(line: Column) -> Column:
+        fixed = F.least(F.size(F.array_remove(F.split(line, " "), "<*>")), F.lit(MOST_WORDS)).cast("long")
+        return F.when(line != "", F.xxhash64(line).bitwiseAND(F.lit(~MOST_WORDS)).bitwiseOR(fixed))
+
+    general = F.transform(lines, lambda x: F.trim(F.regexp_replace(F.regexp_replace(x, VARIABLE, "<*>"), r"\s+", " ")))
+    return F.transform(general, name)
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 10, leading: int = 6, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: ``doc_id, text, n_lines, n_dropped``, the text without recurring lines."""
     lines = F.split(F.col(text_col), "\n")
     found = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"),
         F.xxhash64(text_col).alias("same_text"),
-        F.array_distinct(F.array_compact(F.transform(lines, lambda x: template(x, leading)))).alias("templates"),
+        F.array_distinct(F.array_compact(templates(lines))).alias("templates"),
     ).checkpoint()
+    texts_in_all = found.agg(F.count_distinct("same_text").alias("texts"))
+    by_chance = F.col("texts") / F.pow(F.lit(10), F.col("template").bitwiseAND(F.lit(MOST_WORDS)) + 1)
     recurring = (
         found.select("same_text", F.explode("templates").alias("template")).distinct()
-        .groupBy("template").count().where(F.col("count") >= min_documents).select("template")
+        .groupBy("template").count().where(F.col("count") >= min_documents)
+        # one row, the number of texts
+        .crossJoin(F.broadcast(texts_in_all)).where(F.col("count") >= by_chance).select("template")
     )
     dropped = (
         found.select("doc_id", F.explode("templates").alias("template"))
@@ -44,9 +59,8 @@ def drop_recurring_lines(
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("template").alias("_dropped"))
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kept = F.filter(
-        F.split("text", "\n"), lambda x: F.coalesce(~F.array_contains("_dropped", template(x, leading)), F.lit(True))
-    )
+    named = F.arrays_zip(F.split("text", "\n").alias("line"), templates(F.split("text", "\n")).alias("template"))
+    kept = F.filter(named, lambda x: F.coalesce(~F.array_contains("_dropped", x["template"]), F.lit(True)))["line"]
     return (
         texts.join(dropped, texts["doc_id"].eqNullSafe(dropped["_id"]), "left")
         .withColumn("kept", F.when(F.col("_dropped").isNull(), F.split("text", "\n")).otherwise(kept))
