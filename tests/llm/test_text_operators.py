@@ -186,6 +186,11 @@ def test_languages_of_held_out_documents(spark):
     assert langid.identify(odd, {}).count() == 3
 
 
+def test_language_of_long_texts_only_gets_a_model(spark):
+    rows = [(1, " ".join(words(8, 6000)), "long"), (2, " ".join(words(9, 100)), "short")]
+    assert set(langid.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))) == {"long", "short"}
+
+
 def test_urls(spark):
     urls = [None, "no scheme", "https://WWW.Example.com/en/1?x#y", "http://example.com/en/2", "http://a.net/fr/", "http://a.net/de/x", "https://b.org"]
     found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES).collect()}

@@ -155,18 +155,19 @@ def fit_languages(
 ) -> dict[str, CharacterModel]:
     """A model per language of ``docs``, fitted on a bounded sample of labelled texts.
 
-    The sample holds about ``max_texts`` texts a language, drawn by hash, none
-    over ``max_chars`` characters; that bounds what reaches the driver.  A fifth
-    of the distinct words is held back to set the limit for rejection.
+    The sample holds about ``max_texts`` texts a language, drawn by hash, and of
+    each the words in its first ``max_chars`` letters and spaces; that bounds what
+    reaches the driver, and a language with long texts only has a model too.  A
+    fifth of the distinct words is held back to set the limit for rejection.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= max_chars))
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = labelled.groupBy(F.col(lang_col).alias("_lang")).count()
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(23)), F.lit(1_000_000)) / 1_000_000
     words = (
         # One row per language, each of which gets a model in memory anyway; texts are sampled where they are read.
         labelled.join(F.broadcast(counts), F.col(lang_col) == F.col("_lang"))
         .where(chance * F.col("count") < max_texts)
-        .select(F.col("_lang").alias("lang"), F.explode(F.split(letters_only(F.col(text_col)), " ")).alias("word"))
+        .select(F.col("_lang").alias("lang"), F.explode(F.split(F.substring(letters_only(F.col(text_col)), 1, max_chars), " ")).alias("word"))
         .where("word != ''")
         .groupBy("lang", "word").count()
         .toPandas()
