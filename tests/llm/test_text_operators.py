@@ -109,6 +109,18 @@ def test_small_source_stays_in_a_large_mix(spark):
     assert sum(r.taken for r in found.values()) == 330_003
 
 
+def test_mixed_documents_are_whole(spark):
+    rows = [(i, " ".join(words(i, 50 + i)), "ab"[i % 2]) for i in range(20)] + [(20, " ".join(words(20, 4000)), "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"weights": (1, 1, 0.1)}
+    taken = {r.doc_id: r for r in mixing.mix_sources(docs, **options).collect()}
+    found = Counter((r.doc_id, r.text, r.source) for r in mixing.mixed_documents(docs, **options).collect())
+    assert set(found) <= set(rows) and found[rows[20]] == 1 and 0 < taken[20].taken < 2000
+    for row in rows[:20]:
+        r = taken[row[0]]
+        assert abs(found[row] * r["size"] - r.taken) <= r["size"] / 2
+
+
 def test_recurring_lines_go(docs, texts):
     found = {r.doc_id: r for r in line_dedup.drop_recurring_lines(docs).collect()}
     assert found[0].text is None and found[1].text == ""

@@ -97,11 +97,13 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken, shard``.
+    """One row per document: ``doc_id, size, source_size, target, taken, shard, copies``.
 
     ``taken`` counts the words the mix takes from the document, repeats
     included; ``shard`` is the output shard of its first copy (null if none).
-    At most one document of a source is taken in part.
+    At most one document of a source is taken in part.  ``copies`` is how often
+    the mix holds the document when none is cut: that one then counts whole or
+    not at all, whichever is nearer, but whole if its source had no other.
     """
     order = F.xxhash64(F.col(id_col), F.lit(seed))
     sizes = docs.select(
@@ -124,6 +126,7 @@ def mix_sources(
     ).drop("source", "words")
     quotas = quotas.withColumn("key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))).drop("source")
     before = W.partitionBy("key", "part").orderBy("place", "doc_id").rowsBetween(W.unboundedPreceding, -1)
+    nearer_whole = (2 * F.col("part_taken") >= F.col("size")) | ((F.col("passes") == 0) & (F.col("from") == 0))
     return (
         sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .join(starts.join(quotas, "key"), ["key", "part"])
@@ -139,24 +142,21 @@ def mix_sources(
             "target",
             "taken",
             F.when(F.col("taken") > 0, F.expr("cast(least(size(filter(quotas, q -> q <= `from`)), size(quotas) - 1) as int)")).alias("shard"),
+            F.when(F.col("taken") > 0, F.col("passes") + F.when((F.col("part_taken") > 0) & nearer_whole, 1).otherwise(0)).otherwise(0).alias("copies"),
         )
     )
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, the last time cut to the words taken."""
+    """The mix itself: each row of ``docs``, whole, as often as the mix holds it."""
     taken = (
         mix_sources(docs, id_col=id_col, text_col=text_col, **options)
-        .where("taken > 0")
+        .where("copies > 0")
         .groupBy(F.col("doc_id").alias("_taken_id"))
-        .agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
+        .agg(F.max("copies").alias("_copies"))
     )
-    left = F.col("_taken") - F.col("_copy") * F.col("_size")
-    words = F.regexp_extract_all(F.col(text_col), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
     return (
         docs.join(taken, docs[id_col].eqNullSafe(taken["_taken_id"]))
-        .withColumn("_copy", F.explode(F.expr("sequence(0L, ceil(_taken / _size) - 1)")))
-        .withColumn(text_col, text)
+        .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)")))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

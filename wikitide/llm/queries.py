@@ -59,7 +59,7 @@ def token_block_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with source weights 1, 2, 3 takes from each document."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"))
+    return mixing.mix_sources(read_table(spark, folder, "documents")).drop("copies")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
