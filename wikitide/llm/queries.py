@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikitide.llm import (
+    conversation_trie,
     exact_dedup,
+    hard_negatives,
     langid,
     line_dedup,
     mixing,
@@ -103,3 +105,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     found = langid.identify(docs, langid.fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh row counts under the next label."""
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations; groups of twenty share up to three first turns of their first one."""
+    conv = F.col("conv")
+    borrowed = F.crc32(conv.cast("string").cast("binary")) % 4
+    return conversation_trie.prefix_trie(read_table(spark, folder, "conversations"), conv - conv % 20, borrowed)
