@@ -15,6 +15,7 @@ from wikitide.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    passage_dedup,
     sentencepiece_codec,
     sharding,
     token_blocks,
@@ -119,3 +120,10 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     conv = F.col("conv")
     borrowed = F.crc32(conv.cast("string").cast("binary")) % 4
     return conversation_trie.prefix_trie(read_table(spark, folder, "conversations"), conv - conv % 20, borrowed)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of 13 words that an earlier one has, and a hash of what stays."""
+    kept = passage_dedup.drop_repeated_passages(read_table(spark, folder, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return kept.select("doc_id", "n_words", lost.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
