@@ -42,7 +42,7 @@ NODE = ["depth", "high", "low"]
 
 def _power(base: int, exponent: Column) -> Column:
     """``base`` to the ``exponent`` modulo the prime, by binary digits."""
-    digits = F.split(F.bin(exponent), "(?!^)")
+    digits = F.regexp_extract_all(F.bin(exponent), F.lit("[01]"), F.lit(0))
     return F.aggregate(digits, F.lit(1).cast("long"), lambda x, d: x * x % PRIME * F.when(d == "1", base).otherwise(1) % PRIME)
 
 

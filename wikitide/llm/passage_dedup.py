@@ -47,7 +47,7 @@ class Page:
     """The words of a page's documents, in an order that does not depend on how rows arrive."""
 
     def __init__(self, rows: pa.Table):
-        rows = rows.set_column(rows.column_names.index("text"), "text", pc.fill_null(rows["text"], "")).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.set_column(rows.column_names.index("text"), "text", pc.fill_null(rows["text"], "")).sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         split = pc.ascii_split_whitespace(rows["text"].combine_chunks())
         split = split.combine_chunks() if isinstance(split, pa.ChunkedArray) else split
         words = split.flatten()
