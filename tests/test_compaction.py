@@ -34,7 +34,7 @@ def test_last_batch_runs_again_after_compaction(spark, scratch, table):
         assert [r[value] for r in store.compact(table).collect()] == [11]
         add(2, 1)
         assert total() == 11
-    assert {r.batch_id for r in store.read(table).select("batch_id").collect()} == {S.COMPACTED, 2}
+    assert {r.batch_id for r in store.read(table).select("batch_id").collect()} == {1 - S.MERGED, 2}
     add(3, 5)
     assert [r[value] for r in store.compact(table).collect()] == [16]
 

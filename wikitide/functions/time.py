@@ -90,7 +90,7 @@ def minutes(n: int) -> timedelta:
 
 # ISO-8601 date-time with a zone designator: Z or a numeric offset.  Anything
 # else (no zone, a space for the T, other layouts) is not an instant.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def parse_iso_instant(col: Column | str) -> Column:

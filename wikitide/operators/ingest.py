@@ -263,11 +263,13 @@ def stored_rows(accepted: DataFrame) -> DataFrame:
     """
     fields = [c for c in EVENT_COLUMNS if c != "id"]
     best = accepted.groupBy("id").agg(F.min_by(F.struct(*fields), F.col("seq")).alias("r"))
-    return best.select(
-        "id", "r.domain", "r.dt", "r.type", F.col("r.namespace").cast("int").alias("namespace"),
-        "r.title", "r.comment", "r.user", "r.bot", "r.wiki", "r.minor", "r.patrolled", "r.log_type",
-        F.col("r.length").cast("int").alias("length"),
-    )
+    return event_rows(best.select("id", "r.*"))
+
+
+def event_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted rows as the fourteen stored columns."""
+    narrow = {"namespace": F.col("namespace").cast("int"), "length": F.col("length").cast("int")}
+    return accepted.withColumns(narrow).select(*EVENT_COLUMNS)
 
 
 def feed_stored_events(decoded: DataFrame) -> DataFrame:
@@ -402,31 +404,23 @@ def enforce_row_constraints(ce: DataFrame) -> DataFrame:
 
 def accepted_payloads(ce: DataFrame) -> DataFrame:
     """Distinct deliveries passing every storage rule, flattened."""
-    return (
-        distinct_deliveries(ce)
-        .withColumn("reject_reason", payload_reject_reason())
-        .filter(F.col("reject_reason").isNull())
-        .select(
-            "seq", F.col("meta.id").alias("id"), F.col("meta.domain").alias("domain"),
-            parse_iso_instant(F.col("meta.dt")).alias("dt"), "type", "namespace", "title", "comment",
-            "user", "bot", "wiki", "minor", "patrolled", "log_type",
-            length_delta_expr(F.col("length")).alias("length"),
-        )
-    )
+    return flatten_payloads(distinct_deliveries(ce).filter(payload_reject_reason().isNull()))
 
 
-def rejected_payloads(ce: DataFrame) -> DataFrame:
-    """Distinct deliveries breaking a storage rule, with the reason."""
-    return (
-        distinct_deliveries(ce)
-        .withColumn("reject_reason", payload_reject_reason())
-        .filter(F.col("reject_reason").isNotNull())
+def flatten_payloads(deliveries: DataFrame) -> DataFrame:
+    """``seq`` and the stored columns of parsed deliveries, numbers as wide as sent."""
+    return deliveries.select(
+        "seq", F.col("meta.id").alias("id"), F.col("meta.domain").alias("domain"),
+        parse_iso_instant(F.col("meta.dt")).alias("dt"), "type", "namespace", "title", "comment",
+        "user", "bot", "wiki", "minor", "patrolled", "log_type",
+        length_delta_expr(F.col("length")).alias("length"),
     )
 
 
 def dedup_by_id(ce: DataFrame) -> DataFrame:
     """Per id among accepted deliveries: the first ``seq`` and the number of them."""
-    return accepted_payloads(ce).groupBy("id").agg(
+    accepted = distinct_deliveries(ce, ["seq", "type", "meta", "namespace", "length"]).filter(payload_reject_reason().isNull())
+    return accepted.groupBy(F.col("meta.id").alias("id")).agg(
         F.min("seq").alias("seq"), F.count(F.lit(1)).alias("deliveries")
     )
 
@@ -436,21 +430,6 @@ def payload_stored_events(ce: DataFrame) -> DataFrame:
     return stored_rows(accepted_payloads(ce))
 
 
-def payload_audit(ce: DataFrame) -> DataFrame:
-    """Delivery counts per outcome: each reject reason, duplicate and stored."""
-    d = distinct_deliveries(ce).withColumn("reject_reason", payload_reject_reason())
-    ok = F.col("reject_reason").isNull()
-    counts = d.agg(
-        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in PAYLOAD_REJECT_REASONS],
-        F.count_if(ok).alias("accepted"),
-        F.count_distinct(F.when(ok, F.col("meta.id"))).alias("stored"),
-    ).withColumn("duplicate", F.col("accepted") - F.col("stored")).drop("accepted")
-    names = list(PAYLOAD_REJECT_REASONS) + ["duplicate", "stored"]
-    return counts.unpivot([], names, "outcome", "delivery_count").select(
-        "outcome", F.col("delivery_count").cast("bigint")
-    )
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the parsed-payload path
 # --------------------------------------------------------------------------

@@ -9,7 +9,6 @@ written table read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -263,16 +262,24 @@ def counters_by_arrival_minute(spark, folder):
     return M.counters_by_arrival_minute(_ce(spark, folder))
 
 
-def minute_metric_counts(spark, folder):
-    return M.minute_metric_counts(_ce(spark, folder))
+def _streamed_counts(spark, folder, table, root):
+    """Stream the folder's payload table into one counter table and sum up what its batches have added."""
+    store = S.EventStore(spark, root or S.work_root(spark, table))
+    payloads = SC.read_payload_stream(spark, T.stream_path(folder, "change_events"))
+    SI.run_ingest(payloads, store, SI.count_payload_batch, counters=(table,))
+    return store.totals(table)
 
 
-def day_metric_counts(spark, folder):
-    return M.day_metric_counts(_ce(spark, folder))
+def minute_metric_counts(spark, folder, root=None):
+    return _streamed_counts(spark, folder, S.MINUTE_COUNTERS, root)
 
 
-def all_time_metric_counts(spark, folder):
-    return M.all_time_metric_counts(_ce(spark, folder))
+def day_metric_counts(spark, folder, root=None):
+    return _streamed_counts(spark, folder, S.DAY_COUNTERS, root)
+
+
+def all_time_metric_counts(spark, folder, root=None):
+    return _streamed_counts(spark, folder, S.ALL_TIME_COUNTERS, root)
 
 
 def minute_bucket_expiry(spark, folder, as_of=AS_OF):
@@ -411,34 +418,20 @@ def feed_ingest_batch(spark, folder, root=None):
     return store.events()
 
 
-def ingest_payloads(store: S.EventStore, payloads: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch of parsed payloads: events (first write wins), rejects, audit.
-
-    """
-    deliveries = I.distinct_deliveries(payloads).withColumn(
-        "reject_reason", I.payload_reject_reason()
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = store.append_events(I.payload_stored_events(deliveries.drop("reject_reason")), batch_id)
-        rejects = deliveries.filter(F.col("reject_reason").isNotNull()).select(
-            "seq", F.col("reject_reason").alias("reason"),
-            F.to_json(F.struct(*[c for c in payloads.columns])).alias("payload"),
-        )
-        store.append(S.REJECTS, rejects, batch_id)
-        store.append(S.AUDIT, I.payload_audit(deliveries.drop("reject_reason"))
-                     .withColumnRenamed("delivery_count", "line_count"), batch_id)
-        return written
-    finally:
-        deliveries.unpersist()
-
-
 def payload_ingest_batch(spark, folder, root=None):
-    """Store parsed payloads once: events, rejects and audit into a new store."""
+    """Store parsed payloads once: events, rejects and outcomes into a new store."""
     store = S.EventStore(spark, root or S.work_root(spark, "payload-ingest"))
-    ingest_payloads(store, _ce(spark, folder), batch_id=0)
+    SI.process_payload_batch(store, _ce(spark, folder), batch_id=0, counters=())
     return store.events()
 
 
+def payload_ingest_stream(spark, folder, root=None):
+    """Stream the folder's payload table into counters and events; return how the two agree per day."""
+    store = S.EventStore(spark, root or S.work_root(spark, "payload-stream"))
+    SI.run_ingest(SC.read_payload_stream(spark, T.stream_path(folder, "change_events")), store, SI.process_payload_batch)
+    return SI.reconciled_days(store)
+
+
 def feed_ingest_stream(spark, folder, root=None, retention_hours=6, start_time=None):
     """Stream the folder's feed table into a new store until all input is processed."""
     store = S.EventStore(spark, root or S.work_root(spark, "feed-stream"))

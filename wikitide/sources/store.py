@@ -10,15 +10,18 @@ All tables live under one root folder on shared storage:
 ``all_time_counters``   per-batch all-time counter increments
 ``user_scores``         per-batch leaderboard increments (minute, day, all)
 ``audit``               per-batch line counts per ingest outcome
+``deliveries``          every payload delivery seen, with its day and outcome
 
-Plain Parquet cannot rewrite a folder while reading it, so operations that
-rewrite a whole table (retention pruning, reset, compaction) write a complete
-new *version* ``<table>/v=<n>/`` and readers take the highest committed
-version (one with ``_SUCCESS``).  Earlier versions are never deleted here;
-they stay readable for audits and are left to the storage lifecycle policy.
-Appends go into the current version.  A batch writes its rows under its own
-``batch_id`` partition with dynamic partition overwrite, so a retried batch
-replaces exactly what its failed attempt wrote.
+They are Spark tables in a database of their own, which the session's catalog
+keeps; with a lasting catalog (Hive) a later session finds them again.  A batch
+writes its rows under its own ``batch_id`` partition with dynamic partition
+overwrite, so a retried batch replaces exactly what its failed attempt wrote.
+Expired events go by dropping partitions; only the date that the cutoff runs
+through is written again.
+
+Compaction merges the batches before the newest one into a partition whose id
+says up to which batch it counts.  Readers skip what is merged, so a batch that
+is written meanwhile, or again afterwards, is neither lost nor counted twice.
 
 Timestamps are written as ``TIMESTAMP_MICROS`` so Parquet min/max statistics
 on ``dt`` let time-range filters skip row groups.
@@ -26,6 +29,7 @@ on ``dt`` let time-range filters skip row groups.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import time
@@ -46,6 +50,7 @@ DAY_COUNTERS = "day_counters"
 ALL_TIME_COUNTERS = "all_time_counters"
 USER_SCORES = "user_scores"
 AUDIT = "audit"
+DELIVERIES = "deliveries"
 
 _EVENT_STORE_SCHEMA = T.StructType(
     list(RAW_EVENTS.fields)
@@ -81,15 +86,21 @@ TABLE_SCHEMAS = {
         T.StructField("outcome", T.StringType()), T.StructField("line_count", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]),
+    DELIVERIES: T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("day", T.DateType()),
+        T.StructField("counted", T.BooleanType()), T.StructField("outcome", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]),
 }
 
 _PARTITIONS = {EVENTS: ["event_date", "batch_id"]}
 
-#: The batch id of totals merged from several batches.
-COMPACTED = -1
+#: Merged batches are filed under the last one's id less this number.
+MERGED = 2**62
 #: The summed column of each table of increments.
 _INCREMENTS = {
     MINUTE_COUNTERS: "event_count", DAY_COUNTERS: "event_count", ALL_TIME_COUNTERS: "event_count", USER_SCORES: "events",
+    AUDIT: "line_count",
 }
 
 
@@ -113,120 +124,74 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-class _FS:
-    """Minimal Hadoop FileSystem access (works for local, HDFS and object stores)."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def exists(self, p: str) -> bool:
-        path = self._path(p)
-        return path.getFileSystem(self._conf).exists(path)
-
-    def mkdirs(self, p: str) -> None:
-        path = self._path(p)
-        path.getFileSystem(self._conf).mkdirs(path)
-
-    def touch(self, p: str) -> None:
-        """Create an empty file (the parent folders too); fail if it exists."""
-        path = self._path(p)
-        path.getFileSystem(self._conf).create(path, False).close()
-
-    def list_dirs(self, p: str) -> list[str]:
-        path = self._path(p)
-        fs = path.getFileSystem(self._conf)
-        if not fs.exists(path):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-
-
 class EventStore:
-    """The event, reject, counter, score and audit tables under one root."""
+    """The event, reject, counter, score, audit and delivery tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FS(spark)
+        self.database = f"ingest_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        location = self.root.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
-    # -- versions ----------------------------------------------------------
+    def _name(self, table: str) -> str:
+        return f"{self.database}.{table}"
 
-    def _table_dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def _create(self, table: str) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table])
+        parts = ", ".join(_PARTITIONS.get(table, ["batch_id"]))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet PARTITIONED BY ({parts})")
 
-    def _versions(self, table: str) -> list[int]:
-        out = []
-        for name in self._fs.list_dirs(self._table_dir(table)):
-            if name.startswith("v=") and self._fs.exists(f"{self._table_dir(table)}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def create(self, table: str) -> DataFrame:
+        """Create ``table`` empty if it does not exist; never touch an existing one."""
+        self._create(table)
+        return self.read(table)
 
-    def version(self, table: str) -> int | None:
-        """The current committed version of a table, or None if it does not exist."""
-        v = self._versions(table)
-        return v[-1] if v else None
+    # -- partitions --------------------------------------------------------
 
-    def _version_dir(self, table: str, version: int) -> str:
-        return f"{self._table_dir(table)}/v={version:08d}"
+    def _partitions(self, table: str) -> list[dict[str, str]]:
+        """The values of each partition, from the catalog."""
+        found = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        return [dict(part.split("=", 1) for part in r[0].split("/")) for r in found]
 
-    def exists(self, table: str) -> bool:
-        return self.version(table) is not None
+    def _drop(self, table: str, partitions: list[dict[str, str]]) -> None:
+        if partitions:
+            specs = ", ".join("PARTITION (" + ", ".join(f"{k}='{v}'" for k, v in p.items()) + ")" for p in partitions)
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {specs}")
 
-    def read(self, table: str) -> DataFrame:
-        """The current version of a table (empty with its schema if missing)."""
-        schema = TABLE_SCHEMAS[table]
-        v = self.version(table)
-        if v is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._version_dir(table, v))
-
-    def _write_version(self, table: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version of ``table`` and return its number."""
-        current = self.version(table)
-        nxt = 0 if current is None else current + 1
-        writer = df.select([f.name for f in TABLE_SCHEMAS[table].fields]).write.mode("errorifexists")
-        parts = _PARTITIONS.get(table, ["batch_id"])
-        writer.partitionBy(*parts).parquet(self._version_dir(table, nxt))
-        return nxt
-
-    def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-
-    def _write_empty_version(self, table: str) -> int:
-        """Commit an empty next version: a folder holding only ``_SUCCESS``.
-
-        Readers always pass the table schema, so no data file is needed and no
-        Spark job runs.
-        """
-        current = self.version(table)
-        nxt = 0 if current is None else current + 1
-        self._fs.touch(f"{self._version_dir(table, nxt)}/_SUCCESS")
-        return nxt
+    def _merged(self, table: str) -> int | None:
+        """The last batch that compaction has merged."""
+        ids = [int(p["batch_id"]) for p in self._partitions(table)]
+        return max((i + MERGED for i in ids if i < -MERGED // 2), default=None)
 
-    def create(self, table: str) -> DataFrame:
-        """Create ``table`` empty if it does not exist; never touch an existing one."""
-        if not self.exists(table):
-            self._write_empty_version(table)
-        return self.read(table)
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table (created empty if missing), each batch once."""
+        self._create(table)
+        rows, last = self.spark.table(self._name(table)), self._merged(table)
+        if last is None:
+            return rows
+        # Later totals include the earlier ones; merged rows add up.
+        merged = F.col("batch_id") == F.lit(last - MERGED) if table in _INCREMENTS else F.col("batch_id") < F.lit(-MERGED // 2)
+        return rows.filter(merged | (F.col("batch_id") > F.lit(last)))
+
+    def batch(self, table: str, batch_id: int) -> DataFrame:
+        """The rows that one batch has written."""
+        self._create(table)
+        return self.spark.table(self._name(table)).filter(F.col("batch_id") == F.lit(batch_id))
 
     def append(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows into the current version, replacing a retried batch."""
-        self.create(table)
-        v = self.version(table)
-        cols = [f.name for f in TABLE_SCHEMAS[table].fields]
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*cols)
-        if table == EVENTS:
-            out = out.sortWithinPartitions("event_date", "batch_id", "dt")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*_PARTITIONS.get(table, ["batch_id"])).parquet(self._version_dir(table, v)))
+        """Write one batch's rows, replacing those of an earlier attempt."""
+        self._create(table)
+        self._write(table, df.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    def replace(self, table: str, df: DataFrame) -> int:
-        """Replace a table's contents with ``df`` (written as a new version)."""
-        return self._write_version(table, df)
+    def _write(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong to."""
+        rows = rows.select([f.name for f in TABLE_SCHEMAS[table].fields])
+        if table == EVENTS:
+            rows = rows.sortWithinPartitions("event_date", "batch_id", "dt")
+        rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows.write.insertInto(self._name(table), overwrite=True)
 
     # -- the event table ---------------------------------------------------
 
@@ -238,88 +203,113 @@ class EventStore:
         """The stored events as the fourteen columns."""
         return self.read(EVENTS).select(*EVENT_COLUMNS)
 
-    def stored_ids(self, batch_id: int) -> DataFrame:
-        """Ids stored by other batches: the lookup side of first write wins."""
-        self.create(EVENTS)
-        return self.read(EVENTS).filter(F.col("batch_id") != F.lit(batch_id)).select("id")
+    def first_writes(self, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of ``ids`` whose ``id`` no other batch has stored.
+
+        The stored ids are first cut down to the batch's own, which are few.
+        """
+        stored = self.read(EVENTS).filter(F.col("batch_id") != F.lit(batch_id)).select("id")
+        return ids.join(stored.join(ids.select("id"), "id", "left_semi"), "id", "left_anti")
 
     def append_events(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append event rows whose id is not stored yet; first write wins.
 
-        Stored ids from other batches (``stored_ids``) are found with a
-        semi-join against the batch's ids, then removed with an anti-join, so
-        re-running a batch adds nothing and a retried batch keeps its own
+        Re-running a batch adds nothing, and a retried batch keeps its own
         earlier rows.  Returns the rows written.
         """
         if batch_id is None:
             batch_id = time.time_ns() // 1000
-        stored = self.stored_ids(batch_id)
-        batch_ids = rows.select("id").distinct()
-        seen = stored.join(batch_ids, "id", "left_semi")
-        new = rows.join(seen, "id", "left_anti").withColumn("event_date", utc_date("dt"))
+        new = self.first_writes(rows, batch_id).withColumn("event_date", utc_date("dt"))
         self.append(EVENTS, new, batch_id)
-        return new.select(*EVENT_COLUMNS)
+        return self.batch(EVENTS, batch_id).select(*EVENT_COLUMNS)
 
     def prune_events(self, as_of=None, retention_hours: float = 6) -> int:
-        """Remove events with ``dt`` before ``as_of - retention_hours``; return how many.
+        """Delete events with ``dt`` before ``as_of - retention_hours``; return how many.
 
-        The kept rows are written as a new version: partitions wholly before
-        the cutoff date are skipped by partition pruning, the boundary date is
-        filtered, later dates are copied.  A row exactly on the cutoff stays.
+        Partitions that hold only such events are dropped.  Of the others only
+        those of the cutoff's date are written again.  A row exactly on the
+        cutoff stays.
         """
         cutoff = as_of_instant(as_of) - timedelta(hours=retention_hours)
-        current = self.read(EVENTS)
-        cutoff_date = cutoff.date()
-        expired = current.filter(
-            (F.col("event_date") <= F.lit(cutoff_date)) & (F.col("dt") < ts_lit(cutoff))
-        ).count()
-        if expired == 0:
-            return 0
-        kept = current.filter((F.col("event_date") >= F.lit(cutoff_date)) & (F.col("dt") >= ts_lit(cutoff)))
-        self._write_version(EVENTS, kept.sortWithinPartitions("event_date", "batch_id", "dt"))
-        return expired
+        current, day = self.read(EVENTS), cutoff.date()
+        old = F.col("dt") < ts_lit(cutoff)
+        touched = (
+            current.filter(F.col("event_date") <= F.lit(day)).groupBy("event_date", "batch_id")
+            .agg(F.count_if(old).alias("expired"), F.count(F.lit(1)).alias("n")).filter("expired > 0").collect()
+        )
+        mixed = [r.batch_id for r in touched if r.expired < r.n]
+        if mixed:
+            kept = current.filter((F.col("event_date") == F.lit(day)) & F.col("batch_id").isin(mixed) & ~old)
+            self._write(EVENTS, kept)
+        self._drop(EVENTS, [{"event_date": r.event_date, "batch_id": r.batch_id} for r in touched if r.expired == r.n])
+        return sum(r.expired for r in touched)
 
     # -- whole store -------------------------------------------------------
 
-    def _generations(self) -> list[int]:
-        return sorted(int(n[2:]) for n in self._fs.list_dirs(f"{self.root}/_stream") if n.startswith("g="))
-
     def stream_checkpoint(self) -> str:
         """Checkpoint folder of the ingest stream; a reset starts a new one."""
-        gens = self._generations()
-        if not gens:
-            self._fs.mkdirs(f"{self.root}/_stream/g=00000000")
-            gens = [0]
-        return f"{self.root}/_stream/g={gens[-1]:08d}"
+        self._create(EVENTS)
+        properties = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self._name(EVENTS)}").collect()}
+        return f"{self.root}/_stream/{properties.get('resets', '0')}"
 
     def reset(self) -> DataFrame:
         """Empty every table, keeping schemas, and discard the stream position.
 
         Returns one row per table with its row count after the reset.
         """
+        resets = int(self.stream_checkpoint().rsplit("/", 1)[1]) + 1
         rows = []
         for table in TABLE_SCHEMAS:
-            self._write_empty_version(table)
+            self._create(table)
+            self.spark.sql(f"TRUNCATE TABLE {self._name(table)}")
+            self._drop(table, self._partitions(table))
             rows.append((table, self.read(table).count()))
-        gens = self._generations()
-        self._fs.mkdirs(f"{self.root}/_stream/g={(gens[-1] + 1 if gens else 0):08d}")
+        self.spark.sql(f"ALTER TABLE {self._name(EVENTS)} SET TBLPROPERTIES ('resets' = '{resets}')")
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
-    # -- counter compaction -----------------------------------------------
+    # -- compaction --------------------------------------------------------
 
-    def compact(self, table: str) -> DataFrame:
-        """Merge the increments of a counter or score table; return one total per key.
+    def merge_batches(self, table: str) -> None:
+        """Merge the parts that batches have written, but for the newest one's.
 
-        Totals are filed under ``COMPACTED``, an id that no batch has.  The newest
-        batch stays under its own id, because a stream that resumes may run it
-        again and then replaces just its rows.  Only for a table that no running
-        stream appends to: rows appended meanwhile would stay in the old version.
+        A stream that resumes may run its newest batch again and then replaces
+        just its rows.  Counts become one total per key; other rows are written
+        together.  A run that fails before it drops the old parts changes
+        nothing that readers see, and the next one drops them.
         """
-        value = _INCREMENTS[table]
-        keys = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in (value, "batch_id")]
-        current = self.read(table)
-        newest = current.agg(F.max("batch_id")).first()[0]
-        batch = F.when(F.col("batch_id") == F.lit(newest), F.col("batch_id")).otherwise(F.lit(COMPACTED))
-        total = F.sum(value).cast("bigint").alias(value)
-        self.replace(table, current.groupBy(*keys, batch.cast("bigint").alias("batch_id")).agg(total))
-        return self.read(table).groupBy(*keys).agg(total)
+        self._create(table)
+        parts, last = self._partitions(table), self._merged(table)
+        batches = [int(p["batch_id"]) for p in parts if int(p["batch_id"]) > -MERGED // 2]
+        ready = [b for b in batches if b < max(batches) and (last is None or b > last)]
+        if ready:
+            rows = self.read(table).filter(F.col("batch_id") <= F.lit(max(ready)))
+            if table in _INCREMENTS:
+                rows = _totals(rows, table)
+            else:
+                rows = rows.filter(F.col("batch_id") > F.lit(-MERGED // 2))
+            last = max(ready)
+            self.append(table, rows, last - MERGED)
+        if last is not None:
+            self._drop(table, [p for p in parts if _is_merged(table, int(p["batch_id"]), last)])
+
+    def compact(self, table: str) -> DataFrame:
+        """Merge the batches of a table of counts; return one total per key."""
+        self.merge_batches(table)
+        return self.totals(table)
+
+    def totals(self, table: str) -> DataFrame:
+        """One total per key of a table of counts."""
+        return _totals(self.read(table), table)
+
+
+def _is_merged(table: str, batch_id: int, last: int) -> bool:
+    """Whether a partition's rows are also in the one merged up to batch ``last``."""
+    if batch_id > -MERGED // 2:
+        return batch_id <= last
+    return table in _INCREMENTS and batch_id < last - MERGED
+
+
+def _totals(rows: DataFrame, table: str) -> DataFrame:
+    value = _INCREMENTS[table]
+    keys = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in (value, "batch_id")]
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
