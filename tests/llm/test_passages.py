@@ -36,7 +36,7 @@ def expected(rows: list[tuple], size: int) -> dict:
 @pytest.mark.parametrize(("size", "many", "page_bytes"), [(13, 1000, 3000), (13, 0, 3000), (4, 1000, 10**7), (2, 1, 2000)])
 def test_windows_of_earlier_documents_go(spark, size, many, page_bytes):
     r = random.Random(size)
-    made = lambda n: [r.choice("abcdefgh") * r.randint(1, 3) for _ in range(n)]
+    made = lambda n: [r.choice("abcdefgh") * r.randint(1, 3) for _ in range(n)]
     passages = [made(r.randint(5, 60)) for _ in range(6)]  # made-up texts that documents share
     rows = []
     for i in range(60):

@@ -69,7 +69,7 @@ def stored_prefixes(turns: DataFrame) -> DataFrame:
     )
     order = [F.asc_nulls_first("number"), F.asc("digest")]
     rows = _running_sums(rows, order, {"one": "position", "words": "total"})
-    digits = lambda start, count: F.conv(F.substring("digest", start, count), 16, 10).cast("long")
+    digits = lambda start, count: F.conv(F.substring("digest", start, count), 16, 10).cast("long")
     terms = {f"term_{i}": digits(1 + 11 * i, 11) % PRIME * _power(BASES[i], F.col("position")) % PRIME for i in PARTS}
     rows = _running_sums(rows.withColumns(terms).withColumn("turn_ref", digits(46, 15)), order, {f"term_{i}": f"sum_{i}" for i in PARTS})
     return rows.select("conv", "position", "words", "total", "turn_ref", *[F.array(*[F.col(f"{c}_{i}") % PRIME for i in PARTS]).alias(c) for c in ("term", "sum")])
@@ -116,7 +116,7 @@ def _members(stored: DataFrame, rebuilt: DataFrame, more: tuple[str, ...] = ())
     # Own turns move up or down by the difference between the turns borrowed and replaced.
     moved = F.size("head") - 1 - F.col("borrowed")
     factor = [F.element_at(F.array(*[F.lit(pow(b, -k, PRIME)) for k in range(4)]), (1 - moved).cast("int")) for b in BASES]
-    added = lambda s: [(F.col("last.sum")[i] + factor[i] * F.pmod(s(i) - F.col("skipped.sum")[i], F.lit(PRIME)) % PRIME) % PRIME for i in PARTS]
+    added = lambda s: [(F.col("last.sum")[i] + factor[i] * F.pmod(s(i) - F.col("skipped.sum")[i], F.lit(PRIME)) % PRIME) % PRIME for i in PARTS]
     hot = F.col("turns") * HOT > stored.count()
     lookup = rebuilt.select(*info, "turns", "borrowed", "head", "skipped", "last")
     own = join_one(stored, lookup, ["conv"], hot).where("position > borrowed")
