@@ -74,7 +74,7 @@ def test_batches_in_order_store_the_first_delivery(spark, scratch):
 
 def test_text_files_are_read_line_by_line(spark, scratch):
     # made-up lines: a carriage return stays in its line; the first valid line of an id wins
-    data = lambda i, title: 'data: {"type":"edit","title":"%s","meta":{"id":"%s","dt":"2026-03-01T00:00:00Z"}}' % (title, i)
+    data = lambda i, title: 'data: {"type":"edit","title":"%s","meta":{"id":"%s","dt":"2026-03-01T00:00:00Z"}}' % (title, i)
     files = [[data("a", "first"), "", ":ok", data("b", "x\\\\ry") + "\r"], ["data: {broken", data("a", "second"), data("c", "Größe")], [data("b", "late"), data("d", "one") + "\r" + data("e", "same line")]]
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikitide.operators import activity as AC
 from wikitide.operators import analytics as A
 from wikitide.operators import approx as X
 from wikitide.operators import dashboard as D
+from wikitide.operators import feed_health as H
 from wikitide.operators import ingest as I
 from wikitide.operators import metrics as M
 from wikitide.operators import model as ML
@@ -200,6 +202,45 @@ def run_sql(spark, folder, query=WIKI_ACTIVITY_SQL, args=None):
     return run_sql_over_events(_ev(spark, folder), query, args if args is not None else {"min_events": 1})
 
 
+# -- activity over time -----------------------------------------------
+
+
+def user_sessions(spark, folder, gap_minutes=30):
+    return AC.user_sessions(_ev(spark, folder), gap_minutes)
+
+
+def contested_pages(spark, folder):
+    return AC.contested_pages(_ev(spark, folder))
+
+
+def trending_pages(spark, folder, limit=10):
+    return AC.trending_pages(_ev(spark, folder), limit)
+
+
+def cross_wiki_bursts(spark, folder, min_wikis=3, window_minutes=30):
+    return AC.cross_wiki_bursts(_ev(spark, folder), min_wikis, window_minutes)
+
+
+def editor_retention(spark, folder):
+    return AC.editor_retention(_ev(spark, folder))
+
+
+# -- feed health --------------------------------------------------------
+
+
+def feed_backfill_plan(spark, folder):
+    return H.feed_backfill_plan(T.feed_messages(spark, folder))
+
+
+def source_lateness_limits(spark, folder):
+    I.enable_duplicate_json_keys(spark)
+    return H.source_lateness_limits(T.feed_messages(spark, folder))
+
+
+def health_incidents(spark, folder, silence_minutes=3, spike_threshold=3):
+    return H.health_incidents(T.minute_counters(spark, folder), silence_minutes, spike_threshold)
+
+
 # -- sketches and model -------------------------------------------------
 
 

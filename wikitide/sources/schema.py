@@ -63,6 +63,15 @@ FEED_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+FEED_MESSAGES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("partition_id", T.LongType()),
+    T.StructField("message_offset", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
+
 MINUTE_COUNTERS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("minute_ts", T.TimestampType()),
@@ -82,6 +91,7 @@ SCHEMAS = {
     "raw_events": RAW_EVENTS,
     "change_events": CHANGE_EVENTS,
     "change_feed": FEED_LINES,
+    "feed_messages": FEED_MESSAGES,
     "minute_counters": MINUTE_COUNTERS,
     "minute_user_scores": MINUTE_USER_SCORES,
 }

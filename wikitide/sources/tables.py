@@ -43,6 +43,10 @@ def change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_feed")
 
 
+def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_messages")
+
+
 def minute_counters(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "minute_counters")
 
