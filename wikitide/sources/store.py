@@ -10,6 +10,7 @@ All tables live under one root folder on shared storage:
 ``all_time_counters``   per-batch all-time counter increments
 ``user_scores``         per-batch leaderboard increments (minute, day, all)
 ``audit``               per-batch line counts per ingest outcome
+``archive``             hourly sums of deleted events, which a reset keeps
 ``deliveries``          every payload delivery seen, with its day and outcome
 
 They are Spark tables in a database of their own, which the session's catalog
@@ -34,13 +35,15 @@ import re
 import tempfile
 import time
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wikitide.functions import as_of_instant, ts_lit, utc_date
+from wikitide.functions.time import epoch_floor
 from wikitide.sources.schema import EVENT_COLUMNS, RAW_EVENTS
 
 EVENTS = "raw_events"
@@ -51,6 +54,7 @@ ALL_TIME_COUNTERS = "all_time_counters"
 USER_SCORES = "user_scores"
 AUDIT = "audit"
 DELIVERIES = "deliveries"
+ARCHIVE = "archive"
 
 _EVENT_STORE_SCHEMA = T.StructType(
     list(RAW_EVENTS.fields)
@@ -93,7 +97,16 @@ TABLE_SCHEMAS = {
     ]),
 }
 
-_PARTITIONS = {EVENTS: ["event_date", "batch_id"]}
+_ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("hour_ts", T.TimestampType()), T.StructField("wiki", T.StringType()),
+    T.StructField("type", T.StringType()), T.StructField("bot", T.BooleanType()),
+    T.StructField("event_count", T.LongType()), T.StructField("bytes_added", T.LongType()),
+    T.StructField("bytes_removed", T.LongType()), T.StructField("cutoff", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+_SCHEMAS = {**TABLE_SCHEMAS, ARCHIVE: _ARCHIVE_SCHEMA}
+
+_PARTITIONS = {EVENTS: ["event_date", "batch_id"], ARCHIVE: ["cutoff", "batch_id"]}
 
 #: Merged batches are filed under the last one's id less this number.
 MERGED = 2**62
@@ -139,7 +152,7 @@ class EventStore:
         return f"{self.database}.{table}"
 
     def _create(self, table: str) -> None:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _SCHEMAS[table])
         parts = ", ".join(_PARTITIONS.get(table, ["batch_id"]))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet PARTITIONED BY ({parts})")
 
@@ -187,7 +200,7 @@ class EventStore:
 
     def _write(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to."""
-        rows = rows.select([f.name for f in TABLE_SCHEMAS[table].fields])
+        rows = rows.select([f.name for f in _SCHEMAS[table].fields])
         if table == EVENTS:
             rows = rows.sortWithinPartitions("event_date", "batch_id", "dt")
         rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -226,12 +239,19 @@ class EventStore:
     def prune_events(self, as_of=None, retention_hours: float = 6) -> int:
         """Delete events with ``dt`` before ``as_of - retention_hours``; return how many.
 
+        A row exactly on the cutoff stays.
+        """
+        return self._delete_before(as_of_instant(as_of) - timedelta(hours=retention_hours))
+
+    def _delete_before(self, cutoff: datetime, last_batch: int | None = None) -> int:
+        """Delete events before ``cutoff``, of batches up to ``last_batch`` only.
+
         Partitions that hold only such events are dropped.  Of the others only
-        those of the cutoff's date are written again.  A row exactly on the
-        cutoff stays.
+        those of the cutoff's date are written again.
         """
-        cutoff = as_of_instant(as_of) - timedelta(hours=retention_hours)
         current, day = self.read(EVENTS), cutoff.date()
+        if last_batch is not None:
+            current = current.filter(F.col("batch_id") <= F.lit(last_batch))
         old = F.col("dt") < ts_lit(cutoff)
         touched = (
             current.filter(F.col("event_date") <= F.lit(day)).groupBy("event_date", "batch_id")
@@ -244,6 +264,36 @@ class EventStore:
         self._drop(EVENTS, [{"event_date": r.event_date, "batch_id": r.batch_id} for r in touched if r.expired == r.n])
         return sum(r.expired for r in touched)
 
+    def archive_events(self, as_of=None, retention_hours: float = 6) -> int:
+        """Add events past retention to the hourly archive, then delete them; return how many.
+
+        The archive files each run's sums under its cutoff and the newest batch
+        it saw.  Where a run has failed before all its events were deleted, the
+        next one deletes them first, so that none is added twice.
+        """
+        self._create(ARCHIVE)
+        done = [(int(p["cutoff"]), int(p["batch_id"])) for p in self._partitions(ARCHIVE)]
+        if done:
+            micros, last_batch = max(done)
+            self._delete_before(datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros), last_batch)
+        cutoff = as_of_instant(as_of) - timedelta(hours=retention_hours)
+        expired = self.read(EVENTS).filter((F.col("event_date") <= F.lit(cutoff.date())) & (F.col("dt") < ts_lit(cutoff)))
+        last_batch = self.read(EVENTS).agg(F.max("batch_id")).first()[0]
+        if last_batch is None:
+            return 0
+        size = F.col("length").cast("long")
+        self._write(ARCHIVE, expired.groupBy(epoch_floor("dt", 3600).alias("hour_ts"), "wiki", "type", "bot").agg(
+            F.count(F.lit(1)).alias("event_count"), F.coalesce(F.sum(F.greatest(size, F.lit(0))), F.lit(0)).alias("bytes_added"),
+            F.coalesce(F.sum(F.greatest(-size, F.lit(0))), F.lit(0)).alias("bytes_removed"),
+        ).withColumns({"cutoff": F.lit((cutoff - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1)), "batch_id": F.lit(last_batch)}))
+        return self._delete_before(cutoff, last_batch)
+
+    def archive(self) -> DataFrame:
+        """Events, bytes added and bytes removed per hour, wiki, type and bot flag, of all archived events."""
+        self._create(ARCHIVE)
+        sums = [F.sum(c).alias(c) for c in ("event_count", "bytes_added", "bytes_removed")]
+        return self.spark.table(self._name(ARCHIVE)).groupBy("hour_ts", "wiki", "type", "bot").agg(*sums)
+
     # -- whole store -------------------------------------------------------
 
     def stream_checkpoint(self) -> str:
@@ -301,6 +351,20 @@ class EventStore:
         """One total per key of a table of counts."""
         return _totals(self.read(table), table)
 
+    def summary(self) -> DataFrame:
+        """``table_name, row_count, total``: the rows of each table, and the sum of its counts.
+
+        Rows of counts are one per key; user scores are those of minutes.
+        """
+        found = []
+        for table, name in ((EVENTS, "events"), (REJECTS, "rejects"), (AUDIT, "outcomes"), (MINUTE_COUNTERS, None), (DAY_COUNTERS, None), (ALL_TIME_COUNTERS, None), (USER_SCORES, None)):
+            rows = self.totals(table) if table in _INCREMENTS else self.read(table)
+            if table == USER_SCORES:
+                rows = rows.filter(F.col("scope") == "minute")
+            total = F.coalesce(F.sum(_INCREMENTS[table]), F.lit(0)) if table in _INCREMENTS else F.count(F.lit(1))
+            found.append(rows.agg(F.lit(name or table).alias("table_name"), F.count(F.lit(1)).alias("row_count"), total.cast("long").alias("total")))
+        return reduce(DataFrame.unionByName, found)
+
 
 def _is_merged(table: str, batch_id: int, last: int) -> bool:
     """Whether a partition's rows are also in the one merged up to batch ``last``."""
