@@ -80,14 +80,34 @@ def test_crowd_of_near_copies_is_one_component(spark):
 
 def test_summed_minima_bound_the_overlap():
     r = np.random.default_rng(0)
-    for _ in range(50):
+    for _ in range(20):
         pool = r.integers(0, 2**64, 400, "u8")
-        a, b = (np.unique(r.choice(pool, int(r.integers(20, 300)))) for _ in "ab")
-        shared, (p, q) = len(np.intersect1d(a, b)), (ngram_join.point(x).astype("i8") for x in (a, b))
-        groups = min(len(p), len(q))
-        assert np.minimum(ngram_join.fold(p, groups), ngram_join.fold(q, groups)).sum() >= shared
-        if ngram_join.enough(shared, len(a), len(b), 30):
-            assert ngram_join.PointTree(ngram_join.fold(q, groups)[None], np.array([len(b)])).near(ngram_join.fold(p, groups), len(a), 30).tolist() == [0]
+        sets = [np.unique(r.choice(pool, int(r.integers(3, 300)))) for _ in range(40)]
+        near = ngram_join.may_be_similar([ngram_join.point(s) for s in sets], np.array([len(s) for s in sets]), 30)
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                bits = ngram_join.cell_bits(min(len(a), len(b)))
+                if ngram_join.enough(len(np.intersect1d(a, b)), len(a), len(b), 30):
+                    assert near[i, j] and near[j, i]
+                folded = [np.sort(x >> np.uint64(64 - bits)).astype("i8") for x in (a, b)]
+                counted = sum((Counter(folded[0].tolist()) & Counter(folded[1].tolist())).values())
+                assert ngram_join.summed_minima(folded)[0, 1] == counted >= len(np.intersect1d(a, b))
+
+
+def test_sets_joined_by_wrong_pairs_only_stay_apart(spark, monkeypatch):
+    # Few groups: points of unlike sets look alike, and pairs are refuted.
+    monkeypatch.setattr(ngram_join, "cell_bits", lambda size: 6)
+    base = words(6, 200)
+    rows = [(i, " ".join(w if j % (60 - i) else f"x{i}" for j, w in enumerate(base))) for i in range(50)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for _, t in rows]
+    least = list(range(50))
+    for _ in rows:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    least[i] = min(least[i], least[j])
+    found = {r.doc_id: r.component_id for r in ngram_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(50)] == least and len(set(least)) > 1
 
 
 def test_mix_meets_targets(spark):

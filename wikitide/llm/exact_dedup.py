@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikitide.llm.steps import unused
+
 #: At least 512 characters up to a sentence or line end, at most 4,096.
 CHUNK = r"(?s).{512,4096}?[.!?\n]|.{1,4096}"
 
@@ -68,13 +70,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text, all columns unchanged."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
-    )
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    rows = docs.withColumn("_text", digest)
-    return (
-        rows.join(kept, rows[id_col].eqNullSafe(kept["_kept_id"]) & (rows["_text"] == kept["_kept_text"]), "left_semi")
-        .dropDuplicates([id_col, "_text"])
-        .drop("_text")
-    )
+    # One plain key for the join and for repeated rows: texts are shuffled once.
+    key = unused(docs, "key")
+    named = lambda i, digest: F.sha2(F.concat(F.coalesce(i.cast("string"), F.lit("none")), F.lit(":"), digest), 256).alias(key)
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(named(F.col("doc_id"), F.col("text_sha256")))
+    rows = docs.withColumn(key, named(F.col(id_col), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
+    return rows.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

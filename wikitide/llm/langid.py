@@ -233,9 +233,11 @@ def keep_identified(docs: DataFrame, models: dict[str, CharacterModel], text_col
     """The rows of ``docs`` whose text is accepted as one of the languages, all columns unchanged."""
     judge = docs.sparkSession.sparkContext.broadcast(_Judge(models))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "_letters"):
-            accepted = pa.array(judge.value(batch["_letters"])[2])
-            yield batch.drop_columns(["_letters"]).filter(accepted)
-
-    return docs.withColumn("_letters", letters_only(F.col(text_col))).mapInArrow(keep, docs.schema)
+    @F.arrow_udf("boolean")
+    def accepted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for letters in batches:
+            parts = small_slices([pa.RecordBatch.from_arrays([letters], ["letters"])], "letters")
+            yield pa.array(np.concatenate([np.zeros(0, bool), *(judge.value(part["letters"])[2] for part in parts)]))
+
+    # Python gets the letters only; the rows themselves stay in the JVM.
+    return docs.where(accepted(letters_only(F.col(text_col))))

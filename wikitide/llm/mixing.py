@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from wikitide.llm.steps import unused
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts of a source whose documents are laid out independently: no task orders a whole source.
 PARTS = 4096
@@ -149,14 +151,11 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix itself: each row of ``docs``, whole, as often as the mix holds it."""
-    taken = (
-        mix_sources(docs, id_col=id_col, text_col=text_col, **options)
-        .where("copies > 0")
-        .groupBy(F.col("doc_id").alias("_taken_id"))
-        .agg(F.max("copies").alias("_copies"))
-    )
+    taken, copies, copy = (unused(docs, c) for c in ("taken_id", "copies", "copy"))
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, **options).where("copies > 0")
+    mix = mix.groupBy(F.col("doc_id").alias(taken)).agg(F.max("copies").alias(copies))
     return (
-        docs.join(taken, docs[id_col].eqNullSafe(taken["_taken_id"]))
-        .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)")))
+        docs.join(mix, F.col(id_col).eqNullSafe(F.col(taken)))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

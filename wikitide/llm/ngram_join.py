@@ -9,8 +9,9 @@ on the sets themselves.
 Points of unrelated documents lie too close together for one tree over a whole
 corpus.  So documents first meet by a rare n-gram: two similar sets always
 share one among the few that come first when common n-grams are put last.
-Where many share such an n-gram they are mostly copies of each other, and links
-to a few of them join them before a tree looks for what else is linked.
+Where many meet they are mostly copies of each other.  Of the pairs that may be
+similar only as many are verified as it takes to join the sets.  Where one of
+these turns out wrong, the sets it seemed to join are compared again without it.
 
 Defined cases: a text without words, or null, has an empty set and no links.
 Each row of a repeated id counts.  Unlike sets get the same hash in about one
@@ -32,16 +33,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikitide.llm.components import connected_components
+from wikitide.llm.steps import written
 from wikitide.llm.word_cache import small_slices
 
 #: Cells by which an n-gram is known as common.
 CELL_BITS = 22
 #: N-grams found in more than one of so many documents are common.
 COMMON = 2000
-#: Where more sets meet, each is first compared with so many of them.
-CROWD, LEADERS = 32, 8
-#: Points in a leaf of the tree, and documents that one task compares at once.
-LEAF, BLOCK = 16, 1024
+#: Points in a leaf of the tree, bits of its groups, and sets that one task compares at once.
+LEAF, COARSE, BLOCK = 16, 6, 1024
+BLOCK_KEY = ["ngram", "low", "high"]
 #: Ids up to this number are sent to every task, at 8 bytes each.
 BROADCAST_IDS = 1_000_000
 
@@ -73,15 +74,14 @@ def _roll(hashes: np.ndarray, words: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def point(hashes: np.ndarray) -> np.ndarray:
-    """How many hashes fall into each group; about two do, in large sets more."""
-    bits = min(max(int(len(hashes) // 2).bit_length(), 4), 10)
-    return np.bincount((hashes >> np.uint64(64 - bits)).astype("i8"), minlength=1 << bits).astype("<u4")
+def cell_bits(size: int) -> int:
+    """A set's hashes fall into ``2 ** cell_bits(size)`` groups: sixteen or more for each hash, unless the set is very large."""
+    return min(max(int(size).bit_length() + 4, 6), 14)
 
 
-def fold(counts: np.ndarray, groups: int) -> np.ndarray:
-    """A point with fewer groups."""
-    return counts.reshape(groups, -1).sum(1)
+def point(hashes: np.ndarray) -> np.ndarray:
+    """The groups of a set's sorted hashes, one entry for each hash: the set's counts, written out."""
+    return (hashes >> np.uint64(64 - cell_bits(len(hashes)))).astype("i8")
 
 
 def enough(shared, size_a, size_b, percent: int):
@@ -89,10 +89,29 @@ def enough(shared, size_a, size_b, percent: int):
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def may_be_similar(a: np.ndarray, size_a: int, b: np.ndarray, size_b: int, percent: int) -> bool:
-    """Whether the summed minima of two points allow the similarity."""
-    groups = min(len(a), len(b))
-    return bool(enough(int(np.minimum(fold(a, groups), fold(b, groups)).sum()), size_a, size_b, percent))
+def counts(cells: list[np.ndarray], bits: int) -> np.ndarray:
+    """Points as rows of counts per group, folded to ``2 ** COARSE`` groups."""
+    row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    at = np.concatenate(cells) >> (bits - COARSE)
+    return np.bincount((row << COARSE) + at, minlength=len(cells) << COARSE).reshape(len(cells), -1)
+
+
+def summed_minima(cells: list[np.ndarray]) -> np.ndarray:
+    """For each two points the sum of their smaller counts, which bounds what the sets share.
+
+    The second hash in a group counts as a place of its own, and so on; the
+    smaller count is then the number of places that both have.
+    """
+    row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    at = np.concatenate(cells)
+    new = (np.diff(at, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0)
+    start = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
+    _, place, n = np.unique((at << 24) + np.arange(len(at)) - start, return_inverse=True, return_counts=True)
+    shared = n[place] > 1
+    column = (np.cumsum(n > 1) - 1)[place[shared]]
+    has = np.zeros((len(cells), int((n > 1).sum())), "f4")
+    has[row[shared], column] = 1
+    return (has @ has.T).astype("i8")
 
 
 class PointTree:
@@ -110,9 +129,53 @@ class PointTree:
         most = np.minimum(np.minimum(self.corners, query).sum(1), self.largest)
         leaves = self.starts[enough(most, size, self.smallest, percent)]
         inside = (leaves[:, None] + np.arange(LEAF)).ravel()
-        inside = inside[inside < len(self.points)]
-        most = np.minimum(self.points[inside], query).sum(1)
-        return self.order[inside[enough(most, size, self.sizes[inside], percent)]]
+        return self.order[inside[inside < len(self.points)]]
+
+
+def may_be_similar(cells: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which two of the points allow the similarity.
+
+    Similar sets are about equally large.  Points are compared by size class, at
+    the number of groups that its smallest have.
+    """
+    near = np.zeros((len(cells), len(cells)), bool)
+    bits = np.array([cell_bits(n) for n in sizes])
+    apart = int(np.ceil(np.log2(100 / percent)))
+    for level in np.unique(bits):
+        own = np.flatnonzero((bits >= level) & (bits <= level + apart))
+        if len(own) < 2:
+            continue
+        folded = [cells[i] >> (bits[i] - level) for i in own]
+        # A single leaf needs no tree.
+        allowed = np.ones((len(own), len(own)), bool)
+        if len(own) > LEAF:
+            tree = PointTree(points := counts(folded, level), sizes[own])
+            allowed[:] = False
+            for i, (p, n) in enumerate(zip(points, sizes[own])):
+                allowed[i, tree.near(p, n, percent)] = True
+        allowed &= enough(summed_minima(folded), sizes[own][:, None], sizes[own], percent)
+        near[np.ix_(own, own)] |= allowed
+    np.fill_diagonal(near, False)
+    return near
+
+
+def spanning_pairs(near: np.ndarray, names: np.ndarray, families: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs that join whatever ``near`` joins; members of one family are joined already."""
+    waiting = np.ones(len(names), bool)
+    for start in np.lexsort([names, -near.sum(1)]):
+        ahead = [start] if waiting[start] else []
+        waiting[start] = False
+        while ahead:
+            i = ahead.pop()
+            kin = np.flatnonzero(waiting & (families == families[i]))
+            waiting[kin] = False
+            ahead += kin.tolist()
+            found = np.flatnonzero(waiting & near[i])
+            # Of each family one member is enough.
+            found = found[np.unique(families[found], return_index=True)[1]]
+            waiting[found] = False
+            ahead += found.tolist()
+            yield from ((i, j) for j in found)
 
 
 def _common_cells(docs: DataFrame, words: int) -> np.ndarray:
@@ -150,7 +213,7 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     batch["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_name(s) for s in sets], pa.int64()),
-                    pa.array([zlib.compress(point(s).tobytes(), 1) for s in sets], pa.binary()),
+                    pa.array([zlib.compress(np.diff(point(s), prepend=0).astype("<u2").tobytes(), 1) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "u8"), *first]).view("i8"))),
                 ],
                 ["doc_id", "n_shingles", "set", "point", "first"],
@@ -164,20 +227,7 @@ def _name(hashes: np.ndarray) -> int | None:
 
 
 def _read_point(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), "<u4").astype("i8")
-
-
-def _allowed_by_points(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that the summed minima of their points allow."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("point_a", "size_a", "point_b", "size_b"))
-            keep = [may_be_similar(_read_point(a), size_a, _read_point(b), size_b, percent) for a, size_a, b, size_b in zip(*columns)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    a, b = (sets.select(F.col("set").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("point").alias(f"point_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "size_b", "point_a", "point_b").mapInArrow(check, "a long, b long")
+    return np.cumsum(np.frombuffer(zlib.decompress(data), "<u2"), dtype="i8")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
@@ -208,85 +258,54 @@ def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, words: in
     return pairs.join(a, "a").join(b, "b").select("a", "b", "hashes_a", "hashes_b").mapInArrow(verify, "a long, b long").checkpoint()
 
 
-def _with_families(meetings: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``ngram, set, family``: sets joined by ``links`` are one family."""
-    if links is None:
-        return meetings.select("ngram", "set", F.col("set").alias("family"))
-    families = connected_components(links).withColumnRenamed("node", "set")
-    return meetings.join(families, "set", "left").select("ngram", "set", F.coalesce("component", "set").alias("family")).checkpoint()
-
+def _candidates(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that join all sets of a block that may be similar, with the block's key.
 
-def _tries(named: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a, b`` of a set in a crowd and one of its leaders, of another family.
-
-    Each leader is the first of a crowd in an order of its own, so one minimum
-    finds it; of the leaders in an order a set takes the one it meets most often.
+    ``blocks``: ``ngram, low, high, set, family, n_shingles, point``.  A row without
+    a point says that the sets ``set`` and ``family`` are not similar.
     """
-    keys = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(LEADERS)]
-    crowds = (
-        named.groupBy("ngram")
-        .agg(F.count("*").alias("n"), F.min("family").alias("least"), F.max("family").alias("most"), *[F.min(F.col("set").bitwiseXOR(k)).alias(f"first_{i}") for i, k in enumerate(keys)])
-        .where((F.col("n") > CROWD) & (F.col("least") != F.col("most")))
-        .select("ngram", F.array(*[F.col(f"first_{i}").bitwiseXOR(k) for i, k in enumerate(keys)]).alias("leaders"))
-    )
-    families = named.select(F.col("set").alias("leader"), F.col("family").alias("leader_family")).distinct()
-    return (
-        named.join(crowds, "ngram").select("set", "family", F.posexplode("leaders").alias("order", "leader"))
-        .groupBy("set", "family", "order", "leader").count()
-        .join(families, "leader").where("family != leader_family")
-        .groupBy("set", "order").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-        .select(F.greatest("set", "leader").alias("a"), F.least("set", "leader").alias("b")).distinct()
-    )
-
-
-def _tree_pairs(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different families that meet by an n-gram and may be similar.
-
-    ``meetings``: ``ngram, set, family``.  Where more than ``BLOCK`` sets meet
-    they are dealt into parts, and each pair of parts is a block of its own.
-    """
-    sizes = meetings.groupBy("ngram").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    own, other = F.expr("pmod(xxhash64(set), parts)"), F.col("other")
-    blocks = (
-        meetings.join(sizes, "ngram").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-        .select("ngram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "set", "family")
-        .join(sets, "set").select("ngram", "low", "high", "set", "family", "n_shingles", "point")
-    )
 
-    def pairs_of(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        read = [_read_point(r[3]) for r in rows]
-        all_groups = np.array([len(p) for p in read])
-        groups = all_groups.min()
+    def pairs_of(key: list, rows: list[tuple]) -> Iterator[tuple]:
+        refuted = [(name, other) for name, other, _, data in rows if data is None]
+        rows = [r for r in rows if r[3] is not None]
         names, families, sizes = (np.array([r[i] for r in rows], "i8") for i in range(3))
-        points = np.stack([fold(p, groups) for p in read])
-        tree = PointTree(points, sizes)
-        for i in range(len(rows)):
-            near = tree.near(points[i], sizes[i], percent)
-            for j in near[(names[near] < names[i]) & (families[near] != families[i])]:
-                finer = min(all_groups[i], all_groups[j]) > groups
-                if not finer or may_be_similar(read[i], sizes[i], read[j], sizes[j], percent):
-                    yield int(names[i]), int(names[j])
+        near = may_be_similar([_read_point(r[3]) for r in rows], sizes, percent)
+        place = {n: i for i, n in enumerate(names.tolist())}
+        for a, b in refuted:
+            near[place[a], place[b]] = near[place[b], place[a]] = False
+        for i, j in spanning_pairs(near, names, families):
+            yield (*key, int(max(names[i], names[j])), int(min(names[i], names[j])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def done(found: set) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        def done(found: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in range(5)], [*BLOCK_KEY, "a", "b"])
 
-        key, rows, found = None, [], set()
+        key, rows, found = None, [], []
         for *at, name, family, size, data in chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches):
             if at != key:
                 if len(rows) > 1:
-                    found.update(pairs_of(rows))
+                    found += pairs_of(key, rows)
                 key, rows = at, []
                 if len(found) > 100_000:
                     yield done(found)
-                    found = set()
+                    found = []
             rows.append((name, family, size, data))
         if len(rows) > 1:
-            found.update(pairs_of(rows))
+            found += pairs_of(key, rows)
         yield done(found)
 
-    keys = ["ngram", "low", "high"]
-    return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
+    return blocks.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY).mapInArrow(search, ", ".join(f"{c} long" for c in [*BLOCK_KEY, "a", "b"]))
+
+
+def _blocks(meetings: DataFrame) -> DataFrame:
+    """``ngram, low, high, set``: where more than ``BLOCK`` sets meet, each two parts of them are a block."""
+    who = F.bit_xor(F.xxhash64("set")).alias("who")
+    # Sets that meet by many n-grams need to be compared by one of them only.
+    crowds = meetings.groupBy("ngram").agg(F.count("*").alias("n"), who).groupBy("n", "who").agg(F.min("ngram").alias("ngram"))
+    parts = F.ceil(F.col("n") / BLOCK)
+    own, other = F.expr("pmod(xxhash64(set), parts)"), F.col("other")
+    placed = meetings.join(crowds.select("ngram", parts.alias("parts")), "ngram").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    return placed.select("ngram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "set")
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -297,35 +316,31 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     links.  Documents with equal sets have the same ``set_id``.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = _describe(docs, words, percent).checkpoint()
-    sets = described.where("set is not null").select("set", "n_shingles", "point").dropDuplicates(["set"]).checkpoint()
+    described = written(_describe(docs, words, percent), "described")
+    sets = described.where("set is not null").select("set", "n_shingles", "point").dropDuplicates(["set"])
 
     firsts = described.select("set", F.explode("first").alias("ngram"))
     shared = firsts.groupBy("ngram").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most")
-    meetings = firsts.join(shared.select("ngram"), "ngram").distinct().checkpoint()
+    meetings = written(firsts.join(shared.select("ngram"), "ngram").distinct(), "meetings")
+    every = written(_blocks(meetings), "blocks")
 
-    links, turn = None, 0
+    blocks, links, refuted = every.withColumn("family", F.col("set")), None, None
     while True:
-        named = _with_families(meetings, links)
-        tries = _tries(named, turn).checkpoint()
-        if tries.isEmpty():
-            break
-        found = _verified(_allowed_by_points(tries, sets, percent), docs, described, words, percent)
+        rows = blocks.join(sets, "set").select(*BLOCK_KEY, "set", "family", "n_shingles", "point")
+        if refuted is not None:
+            rows = rows.union(refuted.select(*BLOCK_KEY, F.col("a"), F.col("b"), F.lit(0).cast("long"), F.lit(None).cast("binary")))
+        tried = written(_candidates(rows, percent), "candidates")
+        found = _verified(tried.select("a", "b").distinct(), docs, described, words, percent)
         links = found if links is None else links.union(found)
-        turn += 1
-        if found.count() * 10 < tries.count():
-            named = _with_families(meetings, links)
+        wrong = tried.join(found, ["a", "b"], "left_anti").checkpoint()
+        if wrong.isEmpty():
             break
-
-    # Sets that meet by many n-grams need to be compared by one of them only.
-    mixed = (
-        named.groupBy("ngram")
-        .agg(F.min("family").alias("least"), F.max("family").alias("most"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("who"))
-        .where("least != most").groupBy("n", "who").agg(F.min("ngram").alias("ngram")).select("ngram")
-    )
-    others = _tree_pairs(named.join(mixed, "ngram"), sets, percent)
-    more = _verified(others, docs, described, words, percent)
-    component = connected_components(more if links is None else links.union(more)).withColumnRenamed("node", "set")
+        # Where a pair was wrong, what it seemed to join is tried again without it.
+        again = wrong.select(*BLOCK_KEY).distinct()
+        refuted = wrong if refuted is None else refuted.join(again, BLOCK_KEY, "left_semi").union(wrong).checkpoint()
+        families = connected_components(links).withColumnRenamed("node", "set")
+        blocks = every.join(again, BLOCK_KEY, "left_semi").join(families, "set", "left").withColumn("family", F.coalesce("component", "set")).drop("component")
+    component = connected_components(links).withColumnRenamed("node", "set")
 
     placed = described.select("doc_id", "n_shingles", "set").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("least"))
