@@ -43,6 +43,10 @@ COMMON = 2000
 #: Points in a leaf of the tree, bits of its groups, and sets that one task compares at once.
 LEAF, COARSE, BLOCK = 16, 6, 1024
 BLOCK_KEY = ["ngram", "low", "high"]
+#: Points that allow this much more than the wanted similarity are hardly ever wrong.
+SURE = 1.04
+#: Other pairs that a family tries at first; in each round it tries so many times more.
+TRIES = 8
 #: Ids up to this number are sent to every task, at 8 bytes each.
 BROADCAST_IDS = 1_000_000
 
@@ -133,13 +137,19 @@ class PointTree:
 
 
 def may_be_similar(cells: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which two of the points allow the similarity.
+    """The highest similarity that each two points allow, or 0 where it is too low.
 
     Similar sets are about equally large.  Points are compared by size class, at
     the number of groups that its smallest have.
     """
-    near = np.zeros((len(cells), len(cells)), bool)
+    near = np.zeros((len(cells), len(cells)))
     bits = np.array([cell_bits(n) for n in sizes])
+    if len(cells) == 2:  # the usual case
+        level = bits.min()
+        a, b = (np.bincount(c >> (n - level), minlength=1 << level) for c, n in zip(cells, bits))
+        shared = int(np.minimum(a, b).sum())
+        near[0, 1] = near[1, 0] = enough(shared, *sizes, percent) * shared / max(1, sizes.sum() - shared)
+        return near
     apart = int(np.ceil(np.log2(100 / percent)))
     for level in np.unique(bits):
         own = np.flatnonzero((bits >= level) & (bits <= level + apart))
@@ -153,29 +163,43 @@ def may_be_similar(cells: list[np.ndarray], sizes: np.ndarray, percent: int) ->
             allowed[:] = False
             for i, (p, n) in enumerate(zip(points, sizes[own])):
                 allowed[i, tree.near(p, n, percent)] = True
-        allowed &= enough(summed_minima(folded), sizes[own][:, None], sizes[own], percent)
-        near[np.ix_(own, own)] |= allowed
-    np.fill_diagonal(near, False)
+        shared, both = summed_minima(folded), sizes[own][:, None] + sizes[own]
+        allowed &= 100 * shared >= percent * (both - shared)
+        near[np.ix_(own, own)] = np.maximum(near[np.ix_(own, own)], allowed * shared / np.maximum(1, both - shared))
+    np.fill_diagonal(near, 0)
     return near
 
 
-def spanning_pairs(near: np.ndarray, names: np.ndarray, families: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs that join whatever ``near`` joins; members of one family are joined already."""
+def joining_pairs(near: np.ndarray, names: np.ndarray, families: np.ndarray, percent: int, tries: int) -> Iterator[tuple[int, int]]:
+    """Pairs to verify, so that sets which ``near`` joins become one family.
+
+    Pairs well above the wanted similarity are hardly ever wrong: one for each
+    set that joins a family is enough.  Then each family tries its ``tries`` best
+    pairs with others.
+    """
+    family = np.unique(families, return_inverse=True)[1]
+    sure = near * 100 > percent * SURE
     waiting = np.ones(len(names), bool)
-    for start in np.lexsort([names, -near.sum(1)]):
+    for start in np.lexsort([names, -sure.sum(1)]):
         ahead = [start] if waiting[start] else []
         waiting[start] = False
+        own = family[start]
         while ahead:
             i = ahead.pop()
-            kin = np.flatnonzero(waiting & (families == families[i]))
-            waiting[kin] = False
-            ahead += kin.tolist()
-            found = np.flatnonzero(waiting & near[i])
-            # Of each family one member is enough.
-            found = found[np.unique(families[found], return_index=True)[1]]
-            waiting[found] = False
-            ahead += found.tolist()
+            found = np.flatnonzero(waiting & sure[i] & (family != own))
+            found = found[np.unique(family[found], return_index=True)[1]]
             yield from ((i, j) for j in found)
+            kin = np.flatnonzero(waiting & (np.isin(family, family[found]) | (family == own)))
+            waiting[kin], family[kin] = False, own
+            ahead += kin.tolist()
+    a, b = np.nonzero((near > 0) & (family[:, None] != family))
+    order = np.lexsort([names[b], names[a], -near[a, b]])
+    a, b = a[order], b[order]
+    first = np.sort(np.unique(family[a] * len(names) + family[b], return_index=True)[1])
+    first = first[np.argsort(family[a[first]], kind="stable")]
+    _, start, n = np.unique(family[a[first]], return_index=True, return_counts=True)
+    best = first[np.arange(len(first)) - np.repeat(start, n) < tries]
+    yield from zip(a[best], b[best])
 
 
 def _common_cells(docs: DataFrame, words: int) -> np.ndarray:
@@ -258,7 +282,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, words: in
     return pairs.join(a, "a").join(b, "b").select("a", "b", "hashes_a", "hashes_b").mapInArrow(verify, "a long, b long").checkpoint()
 
 
-def _candidates(blocks: DataFrame, percent: int) -> DataFrame:
+def _candidates(blocks: DataFrame, percent: int, tries: int) -> DataFrame:
     """Pairs ``a, b`` that join all sets of a block that may be similar, with the block's key.
 
     ``blocks``: ``ngram, low, high, set, family, n_shingles, point``.  A row without
@@ -272,9 +296,9 @@ def _candidates(blocks: DataFrame, percent: int) -> DataFrame:
         near = may_be_similar([_read_point(r[3]) for r in rows], sizes, percent)
         place = {n: i for i, n in enumerate(names.tolist())}
         for a, b in refuted:
-            near[place[a], place[b]] = near[place[b], place[a]] = False
-        for i, j in spanning_pairs(near, names, families):
-            yield (*key, int(max(names[i], names[j])), int(min(names[i], names[j])))
+            near[place[a], place[b]] = near[place[b], place[a]] = 0
+        if near.any():
+            yield from {(*key, int(max(names[i], names[j])), int(min(names[i], names[j]))) for i, j in joining_pairs(near, names, families, percent, tries)}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(found: list) -> pa.RecordBatch:
@@ -324,12 +348,13 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     meetings = written(firsts.join(shared.select("ngram"), "ngram").distinct(), "meetings")
     every = written(_blocks(meetings), "blocks")
 
-    blocks, links, refuted = every.withColumn("family", F.col("set")), None, None
+    blocks, links, refuted, tries = every.withColumn("family", F.col("set")), None, None, TRIES
     while True:
         rows = blocks.join(sets, "set").select(*BLOCK_KEY, "set", "family", "n_shingles", "point")
         if refuted is not None:
             rows = rows.union(refuted.select(*BLOCK_KEY, F.col("a"), F.col("b"), F.lit(0).cast("long"), F.lit(None).cast("binary")))
-        tried = written(_candidates(rows, percent), "candidates")
+        tried = written(_candidates(rows, percent, tries), "candidates")
+        tries *= TRIES
         found = _verified(tried.select("a", "b").distinct(), docs, described, words, percent)
         links = found if links is None else links.union(found)
         wrong = tried.join(found, ["a", "b"], "left_anti").checkpoint()
