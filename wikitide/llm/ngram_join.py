@@ -362,7 +362,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
             break
         # Where a pair was wrong, what it seemed to join is tried again without it.
         again = wrong.select(*BLOCK_KEY).distinct()
-        refuted = wrong if refuted is None else refuted.join(again, BLOCK_KEY, "left_semi").union(wrong).checkpoint()
+        refuted = wrong if refuted is None else refuted.join(again, BLOCK_KEY, "left_semi").unionByName(wrong).checkpoint()
         families = connected_components(links).withColumnRenamed("node", "set")
         blocks = every.join(again, BLOCK_KEY, "left_semi").join(families, "set", "left").withColumn("family", F.coalesce("component", "set")).drop("component")
     component = connected_components(links).withColumnRenamed("node", "set")
