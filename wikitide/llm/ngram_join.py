@@ -173,12 +173,12 @@ def may_be_similar(cells: list[np.ndarray], sizes: np.ndarray, percent: int) ->
 def joining_pairs(near: np.ndarray, names: np.ndarray, families: np.ndarray, percent: int, tries: int) -> Iterator[tuple[int, int]]:
     """Pairs to verify, so that sets which ``near`` joins become one family.
 
-    Pairs well above the wanted similarity are hardly ever wrong: one for each
-    set that joins a family is enough.  Then each family tries its ``tries`` best
-    pairs with others.
+    Pairs well above the wanted similarity are hardly ever wrong: in the first
+    round one for each set that joins a family is enough.  Then each family tries
+    its ``tries`` best pairs with others.
     """
     family = np.unique(families, return_inverse=True)[1]
-    sure = near * 100 > percent * SURE
+    sure = (near * 100 > percent * SURE) & (tries == TRIES)
     waiting = np.ones(len(names), bool)
     for start in np.lexsort([names, -sure.sum(1)]):
         ahead = [start] if waiting[start] else []
