@@ -193,12 +193,9 @@ def joining_pairs(near: np.ndarray, names: np.ndarray, families: np.ndarray, per
             waiting[kin], family[kin] = False, own
             ahead += kin.tolist()
     a, b = np.nonzero((near > 0) & (family[:, None] != family))
-    order = np.lexsort([names[b], names[a], -near[a, b]])
-    a, b = a[order], b[order]
-    first = np.sort(np.unique(family[a] * len(names) + family[b], return_index=True)[1])
-    first = first[np.argsort(family[a[first]], kind="stable")]
-    _, start, n = np.unique(family[a[first]], return_index=True, return_counts=True)
-    best = first[np.arange(len(first)) - np.repeat(start, n) < tries]
+    best = np.lexsort([names[b], names[a], -near[a, b], family[a]])
+    _, start, n = np.unique(family[a[best]], return_index=True, return_counts=True)
+    best = best[np.arange(len(best)) - np.repeat(start, n) < tries]
     yield from zip(a[best], b[best])
 
 
