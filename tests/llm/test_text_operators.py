@@ -186,6 +186,19 @@ def test_token_blocks_round_trip(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_tokens_of_letters_that_end_in_marks(spark, scratch):
+    from tokenizers import Tokenizer
+
+    content = tokenizer_file("word_bpe_49k.json").decode()
+    library = Tokenizer.from_str(content)
+    texts = [f"a{c}. {c}!? {c}b, {c}" for c in "İ\u0958\ufb2eéßΣ中"]
+    path = os.path.join(scratch, "blocks")
+    token_blocks.write_token_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, content, 2)
+    found = {r.doc_id: r.ids_crc32 for r in token_blocks.document_checksums(token_blocks.read_token_blocks(spark, path)).collect()}
+    ids = [library.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert found == {i: zlib.crc32(np.array(x, "<u4").tobytes()) for i, x in enumerate(ids)}
+
+
 def test_packed_ids_are_read_at_any_position():
     ids = np.random.default_rng(1).integers(0, 2**17, 1001).astype("u4")
     packed = token_blocks.pack(ids, 17)
@@ -213,9 +226,9 @@ def test_languages_of_held_out_documents(spark):
     found = langid.identify(docs.where("doc_id % 2 = 1"), models).join(docs.select("doc_id", "lang"), "doc_id").where("lang is not null").collect()
     assert sum(r.lang == r.lang_pred for r in found) / len(found) > 0.95
     assert sum(r.accepted for r in found) / len(found) > 0.98
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, ""), (4, "\u0301 1\u0301 \u0302\u0301")], "doc_id long, text string")
     assert {(r.lang_pred, r.score, r.accepted) for r in langid.identify(odd, models).collect()} == {("und", 0.0, False)}
-    assert langid.identify(odd, {}).count() == 3
+    assert langid.identify(odd, {}).count() == 4
 
 
 def test_language_of_long_texts_only_gets_a_model(spark):

@@ -37,8 +37,8 @@ DOUBT = 40
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-case words of letters and their combining marks, parted by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case words of letters and their combining marks, parted by single spaces; marks without a letter go."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?:^|[^\p{L}\p{M}])[^\p{L}]*", " "))
 
 
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,13 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix has as many words as the corpus.  Its words are given to the sources
-one by one by highest quotient ``target / (2 * words so far + 1)``, so a source
-meets its target however small it is beside the corpus.  This rule never takes
-back a word when the mix grows, so the first ``k`` output shards hold the fair
-share of ``k`` shards.  Each source lays its documents out in a seeded random
-order and gives its first words, starting again from the front when its quota
-exceeds its size.
+The mix has as many words as the corpus, in blocks of equally many words.  The
+blocks are given to the sources one by one by highest quotient ``target / (2 *
+blocks so far + 1)``.  This rule never takes back a block when the mix grows, so
+the first ``k`` output shards hold the fair share of ``k`` shards.  The smallest
+target fills several blocks, and a source's last block is cut or filled up to
+its target, so that a source meets it however small it is beside the corpus.
+Each source lays its documents out in a seeded random order and gives its first
+blocks, starting again from the front when its quota exceeds its size.
 
 Defined cases: a null text has no words and is never taken; a null source is a
 source of its own, last in order; each row of a repeated id counts.
@@ -25,6 +26,8 @@ from wikitide.llm.steps import unused
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts of a source whose documents are laid out independently: no task orders a whole source.
 PARTS = 4096
+#: Blocks that the smallest target fills, if it has as many words.
+LEAST_BLOCKS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -61,15 +64,17 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most_repeats: i
 def word_quotas(targets: DataFrame, shards: int) -> DataFrame:
     """Add ``quotas``, the words a source has in the first 1, 2, ... shards.
 
-    With ``s`` sources and ``n`` words, a source of share ``v`` gets at least ``v (n - s/2) - 1/2`` and at most
-    ``v (n + s/2) + 1/2`` words, so only the quotients between those bounds are ranked: a few per source, for any ``n``.
+    With ``s`` sources and ``n`` blocks, a source of share ``v`` gets at least ``v (n - s/2) - 1/2`` and at most
+    ``v (n + s/2) + 1/2`` blocks, so only the quotients between those bounds are ranked: a few per source, for any ``n``.
     """
     everywhere = W.partitionBy()
     sized = (
         targets.withColumn("sources", F.count("*").over(everywhere))
         .withColumn("share", F.coalesce(F.try_divide("target", "words"), F.lit(0.0)))
+        .withColumn("smallest", F.min(F.when(F.col("target") > 0, F.col("target"))).over(everywhere))
+        .withColumn("block", F.greatest(F.lit(1), F.floor(F.col("smallest") / LEAST_BLOCKS)))
         .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
-        .withColumn("given", F.round(F.col("words") * F.col("shard") / shards).cast("long"))
+        .withColumn("given", F.round(F.col("words") / F.col("block") * F.col("shard") / shards).cast("long"))
         .withColumn("sure", F.expr("greatest(0, floor(share * (given - sources / 2) - 0.5))"))
         .withColumn("possible", F.expr("ceil(share * (given + sources / 2) + 0.5)"))
     )
@@ -81,9 +86,11 @@ def word_quotas(targets: DataFrame, shards: int) -> DataFrame:
         .withColumn("place", F.row_number().over(in_shard.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "seat")))
     )
     won = F.sum(F.when((F.col("place") <= F.col("left")) & (F.col("share") > 0), 1).otherwise(0))
+    whole = F.round("target").cast("long")
+    blocks = F.least((F.first("sure") + won) * F.first("block"), whole)
     return (
         ranked.groupBy("source", "source_size", "most", "target", "shard")
-        .agg((F.first("sure") + won).alias("quota"))
+        .agg(F.when(F.col("shard") == shards, whole).otherwise(blocks).alias("quota"))
         .groupBy("source", "source_size", "most", "target")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "quota")))["quota"].alias("quotas"))
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -53,9 +55,21 @@ def _bits(data: np.ndarray, width: int) -> np.ndarray:
     return np.unpackbits(data, bitorder="little").reshape(-1, width)
 
 
+@lru_cache(maxsize=1)
+def _before_punctuation() -> str:
+    """The pattern of a word with closing punctuation that the tokenizer parts from it.
+
+    Some letters, such as ``İ``, end in a combining mark once they are normalised
+    and in lower case.  A mark and the punctuation after it are one part.
+    """
+    letters = (c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L")
+    marked = [c for c in letters if unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M"]
+    return rf"(?s)^(.*[^\P{{L}}{''.join(marked)}])([.,;:!?]+)$"
+
+
 def _parts(words: pa.Array) -> pa.ListArray:
-    """Words parted from their closing punctuation, as the tokenizer does after a letter; ASCII in lower case."""
-    parts = pc.split_pattern(pc.replace_substring_regex(words, r"(?s)^(.*\p{L})([.,;:!?]+)$", r"\1 \2"), " ")
+    """Words parted from their closing punctuation, as the tokenizer does after most letters; ASCII in lower case."""
+    parts = pc.split_pattern(pc.replace_substring_regex(words, _before_punctuation(), r"\1 \2"), " ")
     flat = parts.flatten()
     plain = pc.and_(pc.string_is_ascii(flat), pc.invert(pc.match_substring(flat, "<|")))
     return pa.ListArray.from_arrays(parts.offsets, pc.if_else(plain, pc.ascii_lower(flat), flat))

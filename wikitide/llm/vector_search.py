@@ -11,7 +11,7 @@ builds the levels below for the rows it holds.  A query first searches the cell
 it lies in, then those that the test leaves open.
 
 Defined cases: a vector that is null, zero or of another length than
-``length``, or holds a null or non-finite component, takes no part.  Rows with
+most, or holds a null or non-finite component, takes no part.  Rows with
 the query's id are its own.  Of equally near rows the smaller ids come first.
 """
 
@@ -88,9 +88,16 @@ class Cells:
         return (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(1)
 
 
-def _usable(vector: Column, length: int) -> Column:
+def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (F.size(vector) == length) & finite & F.exists(vector, lambda x: x != 0)
+    return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+
+
+def usual_length(vectors: DataFrame, vector_col: str = "embedding") -> int:
+    """The length that most usable vectors have; of equally common ones the greatest, and 1 without any vector."""
+    lengths = vectors.where(_usable(F.col(vector_col))).groupBy(F.size(vector_col).alias("length")).count()
+    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return most["length"] if most else 1
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:
@@ -125,15 +132,16 @@ def _search(rows: pa.Table, queries: pa.Table, k: int, length: int, quantile: fl
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 10, length: int = 64, chance: float = 0.97, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 10, chance: float = 0.97, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """The ``k`` nearest rows of each query row: ``query_id, rank, vec_id, score``.
 
     ``score`` is the Euclidean distance.  Each true neighbour is found with at
     least the probability ``chance``.
     """
+    length = usual_length(vectors, vector_col)
     quantile, planes = chi_square_quantile(chance), projections(length)
-    usable = vectors.where(_usable(F.col(vector_col), length)).select(
+    usable = vectors.where(_usable(F.col(vector_col)) & (F.size(vector_col) == length)).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query")
     )
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest of any query.
