@@ -69,6 +69,22 @@ def test_contested_pages(events, seconds):
     assert_same(rows(A.contested_pages(frame, seconds)), [(*p, *v) for p, v in pages.items() if v[1]])
 
 
+@pytest.mark.parametrize("seconds", [60, 3600])
+def test_new_page_followup(events, seconds):
+    frame, found = events
+    waits = defaultdict(list)
+    for e in found:
+        if e.type == "new" and None not in (e.wiki, e.title, e.user):
+            seen = [f.dt for f in found if f.type in ("edit", "log") and (f.wiki, f.title) == (e.wiki, e.title)
+                    and f.bot is False and f.user not in (None, e.user) and f.dt >= e.dt]
+            waits[e.wiki].append(-((e.dt - min(seen)) // timedelta(seconds=1)) if seen else None)
+    expected = []
+    for wiki, own in waits.items():
+        seen, half = sorted(w for w in own if w is not None), (len(own) + 1) // 2
+        expected.append((wiki, len(own), len(seen), seen[half - 1] if len(seen) >= half else None))
+    assert_same(rows(A.new_page_followup(frame, seconds)), expected)
+
+
 def test_trending_pages(events):
     frame, found = events
     hours = defaultdict(lambda: defaultdict(Counter))

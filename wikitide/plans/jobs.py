@@ -213,6 +213,10 @@ def contested_pages(spark, folder):
     return AC.contested_pages(_ev(spark, folder))
 
 
+def new_page_followup(spark, folder):
+    return AC.new_page_followup(_ev(spark, folder))
+
+
 def trending_pages(spark, folder, limit=10):
     return AC.trending_pages(_ev(spark, folder), limit)
 
