@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -39,7 +40,8 @@ def _made_events(spark):
 def events(spark, request):
     frame = _made_events(spark) if request.param == "made" else T.raw_events(spark, data_dir(request.param))
     frame = frame.persist()
-    return frame, sorted(frame.collect(), key=lambda e: (e.dt, e.id))
+    yield frame, sorted(frame.collect(), key=lambda e: (e.dt, e.id))
+    frame.unpersist()  # other tests look at plans that read the same files
 
 
 def test_user_sessions(events):
@@ -120,6 +122,16 @@ def test_cross_wiki_bursts(events, wikis, minutes):
     assert_same(rows(A.cross_wiki_bursts(frame, wikis, minutes)), expected)
 
 
+def test_crowded_window_takes_no_longer(spark):
+    """One user's 60,000 events within half an hour; a set of wikis for each of them takes minutes."""
+    ids = spark.range(60_000)
+    made = ids.selectExpr("'Ann' AS user", "concat('w', id % 200) AS wiki", "timestamp_micros(1772000000000000 + id * 29000) AS dt")
+    started = time.monotonic()
+    found = A.cross_wiki_bursts(made).collect()
+    assert [(r.wiki_count, r.event_count) for r in found] == [(200, 60_000)]
+    assert time.monotonic() - started < 30
+
+
 def test_editor_retention(events):
     frame, found = events
     days = defaultdict(set)
@@ -144,7 +156,8 @@ def messages(spark, request):
                 out.append((i, sent + timedelta(seconds=r.choice([-5, 0, 0.5, 1, 2, 600])), "north" if i % 9 else "south", i % 2 if i % 9 else 0, offset, value))
         frame = spark.createDataFrame(out, T.SCHEMAS["feed_messages"])
     frame = frame.persist()
-    return frame, frame.collect()
+    yield frame, frame.collect()
+    frame.unpersist()
 
 
 def test_feed_backfill_plan(messages):
