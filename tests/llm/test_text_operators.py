@@ -155,6 +155,12 @@ def test_lines_with_the_same_opening_but_another_end_stay(spark):
     assert {r.doc_id: r.text for r in found} == {i: t.split("\n")[0] for i, t in rows}
 
 
+def test_lines_that_differ_in_a_name_go(spark):
+    rows = [(i, f"Posted by {w} in the news section\n{w} wrote {v} of it") for i, (w, v) in enumerate(zip(words(10, 20), words(11, 20)))]
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in found} == {i: (t.split("\n")[1], 1) for i, t in rows}
+
+
 def test_short_lines_stay_when_the_corpus_grows(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "concat('own', id, 'x y\n', if(id % 250 = 0, 'Yes.', if(id % 25 = 1, 'Menu', 'z'))) as text")
     found = line_dedup.drop_recurring_lines(rows.withColumn("text", F.translate("text", "0123456789", "abcdefghij"))).collect()

@@ -1,9 +1,15 @@
 """Recurring lines dropped by log template.
 
-A line's template is the whole line, in which each token holding a digit counts
-as a variable field, such as ``Posted by <*> on``.  Templates found in many
-documents are boilerplate, and their lines are dropped.  Lines that differ in
-any other word are different lines, however they begin.
+Each token holding a digit counts as a variable field, so a line such as
+``Posted on 3 May`` has the template ``Posted on <*> May``.  A tree tells
+which plain words are fields too: its leaves hold the lines of one length that
+begin with the same ``LEADING`` tokens, and a word that few of a leaf's texts
+have in its place is a field, such as the name in ``Posted by Ann in the news
+section``.  Templates found in many documents are boilerplate, and their lines
+are dropped.
+
+Unlike sentences may begin alike.  So a template with plain words as fields
+needs words that stay the same behind the first of them: three for each field.
 
 A short line such as ``Yes.`` also turns up by chance, in a share of the texts
 that stays the same when the corpus grows and falls with each further word.  So
@@ -19,50 +25,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikitide.llm.steps import written
+
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
+#: Tokens by which the tree's branches part, below the number of tokens.
+LEADING = 2
 #: The lowest bits of a template's name hold its number of fixed words, up to this many.
 MOST_WORDS = 7
 
 
-def templates(lines: Column) -> Column:
-    """The 64-bit names of the lines' templates; null for a blank line."""
+def general_lines(text: Column) -> Column:
+    """The text's lines with single spaces, and ``<*>`` for each token holding a digit."""
+    spaced = F.regexp_replace(F.regexp_replace(text, VARIABLE, "<*>"), r"[^\S\n]+", " ")
+    return F.transform(F.split(spaced, "\n"), F.trim)
+
 
-    def name(line: Column) -> Column:
-        fixed = F.least(F.size(F.array_remove(F.split(line, " "), "<*>")), F.lit(MOST_WORDS)).cast("long")
-        return F.when(line != "", F.xxhash64(line).bitwiseAND(F.lit(~MOST_WORDS)).bitwiseOR(fixed))
+def template_name(tokens: Column) -> Column:
+    """The 64-bit name of a template."""
+    fixed = F.least(F.size(F.array_remove(tokens, "<*>")), F.lit(MOST_WORDS)).cast("long")
+    return F.xxhash64(tokens).bitwiseAND(F.lit(~MOST_WORDS)).bitwiseOR(fixed)
 
-    general = F.transform(lines, lambda x: F.trim(F.regexp_replace(F.regexp_replace(x, VARIABLE, "<*>"), r"\s+", " ")))
-    return F.transform(general, name)
+
+def _with_word_fields(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``template, wider``: for templates with plain words as fields, the name of the one without these words."""
+    full = lines.select("leaf", "same_text").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
+    # Each different line of these leaves, with the number of its texts.
+    kinds = lines.join(full.select("leaf"), "leaf").groupBy("leaf", "template", "line").agg(F.count_distinct("same_text").alias("n"))
+    kinds = written(kinds, "lines-in-leaves")
+    words = kinds.select("leaf", "template", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    spot = ["leaf", "place", "word"]
+    usual = words.groupBy(*spot).agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select(*spot)
+    fields = words.join(usual, spot, "left_anti").groupBy("template").agg(F.collect_set("place").alias("fields"))
+    tokens = F.split("line", " ")
+    wider = F.transform(tokens, lambda word, place: F.when(F.array_contains("fields", place), "<*>").otherwise(word))
+    behind = F.size(tokens) - F.array_min("fields")
+    return kinds.join(fields, "template").where(4 * F.size("fields") <= behind).select("template", template_name(wider).alias("wider"))
 
 
 def drop_recurring_lines(
     docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: ``doc_id, text, n_lines, n_dropped``, the text without recurring lines."""
-    lines = F.split(F.col(text_col), "\n")
-    found = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"),
-        F.xxhash64(text_col).alias("same_text"),
-        F.array_distinct(F.array_compact(templates(lines))).alias("templates"),
-    ).checkpoint()
-    texts_in_all = found.agg(F.count_distinct("same_text").alias("texts"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("same_text"))
+    tokens = F.split("line", " ")
+    lines = written(
+        texts.select("doc_id", "same_text", F.posexplode(general_lines(F.col("text"))).alias("at", "line")).where("line != ''")
+        .withColumns({"template": template_name(tokens), "leaf": F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING))}),
+        "lines",
+    )
+    own = lines.select("doc_id", "same_text", "at", "template")
+    wider = own.join(_with_word_fields(lines, min_documents), "template").select("doc_id", "same_text", "at", F.col("wider").alias("template"))
+    named = own.union(wider)
+
+    texts_in_all = texts.where("text is not null").agg(F.count_distinct("same_text").alias("texts"))
     by_chance = F.col("texts") / F.pow(F.lit(10), F.col("template").bitwiseAND(F.lit(MOST_WORDS)) + 1)
     recurring = (
-        found.select("same_text", F.explode("templates").alias("template")).distinct()
+        named.select("same_text", "template").distinct()
         .groupBy("template").count().where(F.col("count") >= min_documents)
         # one row, the number of texts
         .crossJoin(F.broadcast(texts_in_all)).where(F.col("count") >= by_chance).select("template")
     )
     dropped = (
-        found.select("doc_id", F.explode("templates").alias("template"))
-        .join(recurring, "template")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("template").alias("_dropped"))
+        named.join(recurring, "template")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("same_text").alias("_text")).agg(F.collect_set("at").alias("_dropped"))
     )
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    named = F.arrays_zip(F.split("text", "\n").alias("line"), templates(F.split("text", "\n")).alias("template"))
-    kept = F.filter(named, lambda x: F.coalesce(~F.array_contains("_dropped", x["template"]), F.lit(True)))["line"]
+    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_dropped", at))
     return (
-        texts.join(dropped, texts["doc_id"].eqNullSafe(dropped["_id"]), "left")
+        texts.join(dropped, texts["doc_id"].eqNullSafe(dropped["_id"]) & (texts["same_text"] == dropped["_text"]), "left")
         .withColumn("kept", F.when(F.col("_dropped").isNull(), F.split("text", "\n")).otherwise(kept))
         .select(
             "doc_id",
