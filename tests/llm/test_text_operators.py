@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,18 @@ def test_pieces_equal_the_library(docs, texts):
         assert decoded[i] == t.replace("▁", " ")
 
 
+def test_encoding_leaves_no_words_in_a_worker(spark, docs):
+    model = tokenizer_file("piece_bpe_32k.model")
+    sentencepiece_codec.encode_pieces(docs, model).collect()
+
+    def remembered(batches):
+        list(batches)
+        encoder, known = sentencepiece_codec._codec(model)
+        yield pa.RecordBatch.from_arrays([pa.array([len(known.known) + len(encoder.fitting)])], ["n"])
+
+    assert {r.n for r in docs.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     models = langid.fit_languages(docs.where("doc_id % 2 = 0"))

@@ -34,6 +34,8 @@ START, END = 0x110000, 0x110001
 SCORE_UNIT = 0.05
 #: Characters of average text that each text is thought to have besides its own when it may be rejected.
 DOUBT = 40
+#: Words judged at once; each needs about 1.5 KB of a worker's memory meanwhile.
+WORDS_AT_ONCE = 20_000
 
 
 def letters_only(text: Column) -> Column:
@@ -137,8 +139,11 @@ class CharacterModel:
         return out
 
     def word_nats(self, words: list[str]) -> np.ndarray:
-        codes, place = _characters(words)
-        return np.add.reduceat(self.nats(_ngram_hashes(codes), place), np.flatnonzero(place == 0)) if words else np.zeros(0)
+        costs = [np.zeros(0)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            codes, place = _characters(words[start : start + WORDS_AT_ONCE])
+            costs.append(np.add.reduceat(self.nats(_ngram_hashes(codes), place), np.flatnonzero(place == 0)))
+        return np.concatenate(costs)
 
 
 def _calibrate(model: CharacterModel, words: list[str], counts: np.ndarray) -> None:

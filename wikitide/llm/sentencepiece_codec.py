@@ -163,6 +163,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             ids = pa.ListArray.from_arrays(pa.array(ends), flat, mask=texts.is_null())
             exact = [a == b for a, b in zip(decode_ids(ids, encoder.bytes), texts.to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pc.list_value_length(ids), pa.array(exact)], ["doc_id", "ids", "n_tokens", "exact"])
+        # The worker lives on, and the steps that run in it next need the memory.
+        words.known, encoder.fitting = {}, {}
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens int, exact boolean")
