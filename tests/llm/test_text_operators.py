@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -239,6 +241,19 @@ def test_encoding_leaves_no_words_in_a_worker(spark, docs):
     assert {r.n for r in docs.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
 
 
+def test_encoding_cuts_few_texts_into_words_at_once(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    sentencepiece_codec._codec(model)
+    rows = SimpleNamespace(mapInArrow=lambda encode, schema: encode)
+    encode = sentencepiece_codec.encode_pieces(SimpleNamespace(select=lambda *columns: rows), model)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array([" ".join(words(12, 2000))] * 600)], ["doc_id", "text"])
+    tracemalloc.start()
+    n = sum(len(b) for b in encode(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 600 and peak < 80_000_000
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     models = langid.fit_languages(docs.where("doc_id % 2 = 0"))

@@ -33,6 +33,8 @@ MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: What would join words that MARKED_WORD parts.
 CROSSING = re.compile(f".\n|\n.|[^{MARK}]{MARK}")
+#: Bytes of text that a worker cuts into words at once.
+SLICE = 2_000_000
 
 
 class PieceEncoder:
@@ -144,7 +146,7 @@ def _codec(model: bytes) -> tuple[PieceEncoder, WordCache]:
     def marked_words(text: str) -> list[str]:
         return MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
-    return encoder, WordCache(marked_words, encoder.encode_sorted, 700_000)
+    return encoder, WordCache(marked_words, encoder.encode_sorted, 350_000)
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,7 +157,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, words = _codec(model)
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", SLICE):
             texts = batch["text"]
             runs = words.encode(t or "" for t in texts.to_pylist())
             ends = np.cumsum([0, *(len(r) // 4 for r in runs)]).astype("i4")

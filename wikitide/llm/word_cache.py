@@ -56,3 +56,5 @@ def small_slices(batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: in
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker lives on, and what runs beside it or next needs the memory.
+    pa.default_memory_pool().release_unused()
