@@ -81,6 +81,13 @@ def test_crowd_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found} == {0} and len(found) == 90
 
 
+def test_only_sets_that_may_be_similar_meet(spark):
+    # N-gram 7 is shared by sets of unlike sizes; 5 comes too late in set 6 for what is left of it.
+    rows = [(1, 100, [7, 1]), (2, 300, [7, 2]), (3, 100, [9, 8]), (4, 104, [8, 3]), (5, 101, [5]), (6, 100, [*range(20, 35), 5])]
+    described = spark.createDataFrame(rows, "set long, n_shingles long, first array<long>")
+    assert {tuple(r) for r in ngram_join._meetings(described, 80).collect()} == {(8, 3), (8, 4)}
+
+
 def test_summed_minima_bound_the_overlap():
     r = np.random.default_rng(0)
     for _ in range(20):

@@ -9,6 +9,8 @@ on the sets themselves.
 Points of unrelated documents lie too close together for one tree over a whole
 corpus.  So documents first meet by a rare n-gram: two similar sets always
 share one among the few that come first when common n-grams are put last.
+The further back it comes in one set, the less can follow that both share, so
+it brings only sets of fitting sizes together.
 Where many meet they are mostly copies of each other.  Of the pairs that may be
 similar only as many are verified as it takes to join the sets.  Where one of
 these turns out wrong, the sets it seemed to join are compared again without it.
@@ -29,7 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikitide.llm.components import connected_components
@@ -40,6 +42,8 @@ from wikitide.llm.word_cache import small_slices
 CELL_BITS = 22
 #: N-grams found in more than one of so many documents are common.
 COMMON = 2000
+#: Bytes of text whose sets a worker builds at once.
+SLICE = 2_000_000
 #: Points in a leaf of the tree, bits of its groups, and sets that one task compares at once.
 LEAF, COARSE, BLOCK = 16, 6, 1024
 BLOCK_KEY = ["ngram", "low", "high"]
@@ -221,19 +225,23 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     marks = docs.sparkSession.sparkContext.broadcast(np.packbits(_common_cells(docs, words)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.unpackbits(marks.value).astype(bool)
-        for batch in small_slices(batches, "text"):
+        common, met = np.unpackbits(marks.value).astype(bool), set()
+        for batch in small_slices(batches, "text", SLICE):
             sets = ngram_sets(batch["text"], words)
+            names = [_name(s) for s in sets]
             first = []
-            for s in sets:
+            for s, name in zip(sets, names):
+                # One of equal sets is enough to meet others.
+                n = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) and name not in met else 0
+                met.add(name)
                 late = common[(s >> np.uint64(64 - CELL_BITS)).astype("i8")]
-                first.append(np.concatenate([s[~late], s[late]])[: len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0])
+                first.append(np.concatenate([s[~late], s[late]])[:n])
             ends = np.cumsum([0, *map(len, first)]).astype("i4")
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_name(s) for s in sets], pa.int64()),
+                    pa.array(names, pa.int64()),
                     pa.array([zlib.compress(np.diff(point(s), prepend=0).astype("<u2").tobytes(), 1) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "u8"), *first]).view("i8"))),
                 ],
@@ -260,7 +268,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, words: in
         wanted = F.broadcast(wanted)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", SLICE):
             sets = ngram_sets(batch["text"], words)
             yield pa.RecordBatch.from_arrays([pa.array([_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets])], ["set", "hashes"])
 
@@ -318,11 +326,27 @@ def _candidates(blocks: DataFrame, percent: int, tries: int) -> DataFrame:
     return blocks.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY).mapInArrow(search, ", ".join(f"{c} long" for c in [*BLOCK_KEY, "a", "b"]))
 
 
+def _meetings(described: DataFrame, percent: int) -> DataFrame:
+    """``ngram, set``: the sets that have an n-gram among their first, if one of them may be similar to another.
+
+    Two sets share nothing ahead of their first common n-gram.  So its place in a
+    set bounds what they share, and with it the size of the other set.
+    """
+    firsts = described.select("set", F.col("n_shingles").cast("int").alias("size"), F.posexplode("first").alias("at", "ngram"))
+    most = F.expr(f"cast((size - at) * {100 + percent}L div {percent} - size as int)")
+    by_size = Window.partitionBy("ngram").orderBy("size")
+    return (
+        firsts.select("ngram", "set", "size", most.alias("most"))
+        .withColumns({"larger": F.lead("size").over(by_size), "reached": F.max("most").over(by_size.rowsBetween(Window.unboundedPreceding, -1))})
+        .where("larger <= most or reached >= size").select("ngram", "set").distinct()
+    )
+
+
 def _blocks(meetings: DataFrame) -> DataFrame:
     """``ngram, low, high, set``: where more than ``BLOCK`` sets meet, each two parts of them are a block."""
     who = F.bit_xor(F.xxhash64("set")).alias("who")
     # Sets that meet by many n-grams need to be compared by one of them only.
-    crowds = meetings.groupBy("ngram").agg(F.count("*").alias("n"), who).groupBy("n", "who").agg(F.min("ngram").alias("ngram"))
+    crowds = meetings.groupBy("ngram").agg(F.count("*").alias("n"), who).where("n > 1").groupBy("n", "who").agg(F.min("ngram").alias("ngram"))
     parts = F.ceil(F.col("n") / BLOCK)
     own, other = F.expr("pmod(xxhash64(set), parts)"), F.col("other")
     placed = meetings.join(crowds.select("ngram", parts.alias("parts")), "ngram").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
@@ -340,10 +364,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     described = written(_describe(docs, words, percent), "described")
     sets = described.where("set is not null").select("set", "n_shingles", "point").dropDuplicates(["set"])
 
-    firsts = described.select("set", F.explode("first").alias("ngram"))
-    shared = firsts.groupBy("ngram").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most")
-    meetings = written(firsts.join(shared.select("ngram"), "ngram").distinct(), "meetings")
-    every = written(_blocks(meetings), "blocks")
+    every = written(_blocks(written(_meetings(described, percent), "meetings")), "blocks")
 
     blocks, links, refuted, tries = every.withColumn("family", F.col("set")), None, None, TRIES
     while True:
