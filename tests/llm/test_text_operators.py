@@ -171,6 +171,30 @@ def test_lines_that_differ_in_a_name_go(spark):
     assert {r.doc_id: (r.text, r.n_dropped) for r in found} == {i: (t.split("\n")[1], 1) for i, t in rows}
 
 
+def test_a_name_usual_in_its_place_is_no_field(spark):
+    names = [*words(20, 20), *["Ann"] * 12]
+    rows = [(i, f"Posted by {w} in the news section" if i < 21 else f"Posted by {w} {' '.join(words(i, 4))}") for i, w in enumerate(names)]
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_dropped} == set(range(20))
+
+
+def test_only_lines_alike_are_compared_word_by_word(spark, monkeypatch):
+    sizes = {}
+
+    def written(frame, name):
+        table = line_dedup_written(frame, name)
+        sizes[name] = table.count()
+        return table
+
+    line_dedup_written = line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", written)
+    names = words(10, 300)
+    rows = [(i, f"Posted by {w} in the news section\nPosted by {' '.join(words(100 + i, 5))}") for i, w in enumerate(names)]
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.n_dropped == 1 for r in found)
+    assert sizes["lines"] == 600 and sizes["lines-alike"] == len(set(names))
+
+
 def test_short_lines_stay_when_the_corpus_grows(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "concat('own', id, 'x y\n', if(id % 250 = 0, 'Yes.', if(id % 25 = 1, 'Menu', 'z'))) as text")
     found = line_dedup.drop_recurring_lines(rows.withColumn("text", F.translate("text", "0123456789", "abcdefghij"))).collect()

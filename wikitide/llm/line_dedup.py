@@ -30,6 +30,8 @@ from wikitide.llm.steps import written
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
 #: Tokens by which the tree's branches part, below the number of tokens.
 LEADING = 2
+#: A field needs this many tokens from the first field on, itself included.
+WORDS_PER_FIELD = 4
 #: The lowest bits of a template's name hold its number of fixed words, up to this many.
 MOST_WORDS = 7
 
@@ -46,20 +48,52 @@ def template_name(tokens: Column) -> Column:
     return F.xxhash64(tokens).bitwiseAND(F.lit(~MOST_WORDS)).bitwiseOR(fixed)
 
 
+def _alike(kinds: DataFrame, min_documents: int) -> DataFrame:
+    """``template`` of the lines that may differ from enough others of their leaf in fields only.
+
+    The tokens behind the leading ones are dealt into hands, one more than a line may have fields.  Lines that
+    differ only in their fields have a hand without any field, and so in common.
+    """
+    fields = F.floor((F.size("tokens") - LEADING) / WORDS_PER_FIELD).cast("int")
+    # No hand has more than WORDS_PER_FIELD tokens.  Places behind the line's end are null.
+    dealt = [F.get("tokens", F.col("hand") + LEADING + turn * (fields + 1)) for turn in range(WORDS_PER_FIELD)]
+    hands = (
+        kinds.select("leaf", "template", "n", F.split("line", " ").alias("tokens")).where(fields > 0)
+        .select("leaf", "template", "n", "tokens", F.explode(F.sequence(F.lit(0), fields)).alias("hand"))
+        .select("template", "n", F.xxhash64("leaf", "hand", *dealt).alias("hand"))
+    )
+    common = written(hands.groupBy("hand").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("hand"), "common-hands")
+    return written(hands.join(common, "hand").select("template").distinct(), "lines-alike")
+
+
 def _with_word_fields(lines: DataFrame, min_documents: int) -> DataFrame:
     """``template, wider``: for templates with plain words as fields, the name of the one without these words."""
     full = lines.select("leaf", "same_text").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
     # Each different line of these leaves, with the number of its texts.
     kinds = lines.join(full.select("leaf"), "leaf").groupBy("leaf", "template", "line").agg(F.count_distinct("same_text").alias("n"))
     kinds = written(kinds, "lines-in-leaves")
-    words = kinds.select("leaf", "template", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    alike = kinds.join(_alike(kinds, min_documents), "template")
+    tokens = F.split("line", " ")
+    words = alike.select("leaf", "template", "n", F.posexplode(tokens).alias("place", "word"))
     spot = ["leaf", "place", "word"]
     usual = words.groupBy(*spot).agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select(*spot)
-    fields = words.join(usual, spot, "left_anti").groupBy("template").agg(F.collect_set("place").alias("fields"))
-    tokens = F.split("line", " ")
-    wider = F.transform(tokens, lambda word, place: F.when(F.array_contains("fields", place), "<*>").otherwise(word))
-    behind = F.size(tokens) - F.array_min("fields")
-    return kinds.join(fields, "template").where(4 * F.size("fields") <= behind).select("template", template_name(wider).alias("wider"))
+    fields = words.join(usual, spot, "left_anti").groupBy("template").agg(F.collect_set(F.struct("place", "word")).alias("fields"))
+    first = F.array_min("fields.place")
+    found = alike.join(fields, "template").where((first >= LEADING) & (WORDS_PER_FIELD * F.size("fields") <= F.size(tokens) - first))
+    found = written(found.select("leaf", "template", "line", "fields"), "lines-with-fields")
+
+    # A word is no field if the leaf's other lines make it usual in its place.
+    rare = found.select("leaf", "template", F.inline("fields"))
+    places = written(rare.groupBy("leaf").agg(F.collect_set("place").alias("places")), "places-of-fields")
+    usual = (
+        kinds.join(places, "leaf").select("leaf", "n", "places", F.posexplode(tokens).alias("place", "word"))
+        .where(F.array_contains("places", F.col("place")))
+        .join(rare.select(*spot).distinct(), spot)
+        .groupBy(*spot).agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
+    )
+    found = found.join(rare.join(usual, spot).select("template"), "template", "left_anti")
+    wider = F.transform(tokens, lambda word, place: F.when(F.array_contains("fields.place", place), "<*>").otherwise(word))
+    return found.select("template", template_name(wider).alias("wider"))
 
 
 def drop_recurring_lines(
